@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "tallyhook",
     """Create a session for running the jobs outside a managed cluster."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
@@ -42,15 +43,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor.  When the context has no
-    checkpoint folder yet, the configured one is installed; without any
-    configured folder the job refuses to run rather than fall back to a
-    machine-local path.
+    checkpoint folder yet, the configured one is installed.  Without any
+    configured folder a cluster job refuses to run rather than fall back to a
+    machine-local path; only a single-JVM local session gets a scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and sc.master.startswith("local"):
+        # A single-JVM session: its executors share this machine, so a local
+        # scratch folder is visible to all of them.
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="tallyhook-checkpoints-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")
