@@ -44,11 +44,13 @@ def _bucket_keys(mailing: str, instance: str, install_class: str, event: str) ->
 
 
 def summarize_rows(rows: DataFrame, *, id_col: str = "event_id", event_col: str = "event_type",
-                   time_col: str = "dt_created") -> DataFrame:
+                   time_col: str = "dt_created", with_first_id: bool = False) -> DataFrame:
     """Buckets of already-filtered event rows: count, first/last time, first-id spelling.
 
     ``rows`` needs mailing_id, instance, install_class, category, the event
-    column, the time column and the id column.
+    column, the time column and the id column.  ``with_first_id`` adds
+    ``first_event_id``, the bucket's lowest id, which incremental merges use
+    to keep the lowest-id spelling whatever order batches arrive in.
     """
     grouped = rows.groupBy(*_bucket_keys("mailing_id", "instance", "install_class", event_col))
     agg = grouped.agg(
@@ -66,6 +68,7 @@ def summarize_rows(rows: DataFrame, *, id_col: str = "event_id", event_col: str
         F.col("count").cast("bigint").alias("count"),
         F.col("dt_first").cast("timestamp_ntz").alias("dt_first"),
         F.col("dt_last").cast("timestamp_ntz").alias("dt_last"),
+        *([F.col("_pick._o").alias("first_event_id")] if with_first_id else []),
     )
 
 
@@ -82,17 +85,30 @@ def merge_summary(stored: DataFrame, delta: DataFrame) -> DataFrame:
     collide under the matching rule fold into one bucket with the smallest
     stored spelling.  Merging deltas of consecutive id ranges one after
     another equals merging the delta of their union.
+
+    When the delta carries ``first_event_id`` (see :func:`summarize_rows`),
+    the result keeps it: stored rows without it are pre-existing buckets and
+    keep their spelling; buckets created by earlier merges take the spelling
+    of their lowest event id across all merges.
     """
     cols = list(SUMMARY_COLUMNS)
-    both = (stored.select(*cols).withColumn("_side", F.lit(0))
-            .unionByName(delta.select(*cols).withColumn("_side", F.lit(1))))
+    tracked = "first_event_id" in delta.columns
+
+    def side(df: DataFrame, rank_default: int) -> DataFrame:
+        first = F.col("first_event_id") if "first_event_id" in df.columns else F.lit(None).cast("bigint")
+        rank = F.lit(rank_default) if rank_default == 1 else F.when(first.isNull(), 0).otherwise(1)
+        return df.select(*cols, first.alias("first_event_id"), rank.alias("_rank"),
+                         F.lit(rank_default).alias("_side"))
+
+    both = side(stored, 0).unionByName(side(delta, 1))
     agg = both.groupBy(*_bucket_keys("mailing_id", "instance", "install_class", "event")).agg(
         F.sum("count").alias("count"),
         F.min("dt_first").alias("dt_first"),
         F.max("dt_last").alias("dt_last"),
-        F.min(F.struct("_side", "instance", "install_class", "category")).alias("_pick"),
+        F.min("first_event_id").alias("first_event_id"),
+        F.min(F.struct("_rank", "first_event_id", "_side", "instance", "install_class", "category")).alias("_pick"),
     )
-    return agg.select(
+    out = [
         F.col("_k_mailing").alias("mailing_id"),
         F.col("_pick.instance").alias("instance"),
         F.col("_pick.install_class").alias("install_class"),
@@ -101,7 +117,11 @@ def merge_summary(stored: DataFrame, delta: DataFrame) -> DataFrame:
         F.col("count").cast("bigint").alias("count"),
         F.col("dt_first"),
         F.col("dt_last"),
-    )
+    ]
+    if tracked:
+        first = F.when(F.col("_pick._rank") == 1, F.col("first_event_id")).cast("bigint")
+        out.append(first.alias("first_event_id"))
+    return agg.select(*out)
 
 
 def legacy_as_events(legacy: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_ingest_and_summarize_job(spark: SparkSession, base_dir: str) -> DataF
     q = ist.start_ingest_stream(ist.read_request_stream(spark, base_dir, "requests.parquet"), out,
                                 f"{out}/_checkpoint", base, summary_dir=summary_dir)
     q.awaitTermination()
-    return read_versioned(spark, summary_dir, SUMMARY_SCHEMA)
+    return sst.summary_state(spark, summary_dir)
 
 
 def stream_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = sst.start_summary_stream(sst.read_event_stream(spark, base_dir, "incoming.parquet"), summary_dir,
                                  f"{out}/_checkpoint")
     q.awaitTermination()
-    return read_versioned(spark, summary_dir, SUMMARY_SCHEMA)
+    return sst.summary_state(spark, summary_dir)
 
 
 def cutover_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def cutover_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = sst.start_summary_stream(sst.read_event_stream(spark, base_dir, "incoming.parquet", after_id=fixed),
                                  summary_dir, f"{out}/_checkpoint")
     q.awaitTermination()
-    return read_versioned(spark, summary_dir, SUMMARY_SCHEMA)
+    return sst.summary_state(spark, summary_dir)
 
 
 def live_summary_view_job(spark: SparkSession, base_dir: str) -> DataFrame:

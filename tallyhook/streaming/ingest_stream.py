@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhook.operators.summary import merge_summary, summarize
-from tallyhook.schemas import DETAIL_COLUMNS, INCOMING_COLUMNS, REQUESTS_SCHEMA, SUMMARY_SCHEMA
+from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
+from tallyhook.schemas import DETAIL_COLUMNS, INCOMING_COLUMNS, REQUESTS_SCHEMA
 from tallyhook.sources.sinks import committed_batches, last_epoch, read_versioned, write_batch, write_version
 from tallyhook.sources.tables import table_path
 
@@ -63,8 +63,9 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
         write_batch(out["statuses"], status_dir, batch_id)
     if not counted:
         new_events = spark.read.parquet(committed_batches(spark, events_dir)[batch_id])
-        current = read_versioned(spark, summary_dir, SUMMARY_SCHEMA)
-        write_version(merge_summary(current, summarize(new_events)), summary_dir, epoch=batch_id)
+        current = read_versioned(spark, summary_dir)
+        delta = summarize_rows(new_events.filter(countable_filter()), with_first_id=True)
+        write_version(merge_summary(current, delta), summary_dir, epoch=batch_id)
 
 
 def start_ingest_stream(requests: DataFrame, out_dir: str, checkpoint: str, base_id: int,

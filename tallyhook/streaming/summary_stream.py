@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhook.operators.summary import (countable_filter, merge_summary, summarize,
-                                         summarize_rows)
+from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
 from tallyhook.schemas import INCOMING_SCHEMA, SUMMARY_SCHEMA, SUMMARY_COLUMNS
 from tallyhook.sources.sinks import last_epoch, read_versioned, write_version
 
@@ -40,7 +39,8 @@ def seed_summary(spark: SparkSession, summary_dir: str, initial: DataFrame | Non
     except FileNotFoundError:
         pass
     start = initial if initial is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
-    write_version(start.select(*SUMMARY_COLUMNS), summary_dir)
+    write_version(start.select(*SUMMARY_COLUMNS, F.lit(None).cast("bigint").alias("first_event_id")),
+                  summary_dir)
 
 
 def merge_batch_into_summary(batch: DataFrame, batch_id: int, summary_dir: str,
@@ -50,8 +50,8 @@ def merge_batch_into_summary(batch: DataFrame, batch_id: int, summary_dir: str,
     done = last_epoch(spark, summary_dir)
     if done is not None and batch_id <= done:
         return
-    current = read_versioned(spark, summary_dir, SUMMARY_SCHEMA)
-    delta = summarize(batch, include_tests)
+    current = read_versioned(spark, summary_dir)
+    delta = summarize_rows(batch.filter(countable_filter(include_tests)), with_first_id=True)
     write_version(merge_summary(current, delta), summary_dir, epoch=batch_id)
 
 
@@ -118,4 +118,9 @@ def cutover_backfill(incoming: DataFrame, summary_dir: str, max_id: int,
                      include_tests: bool = False) -> None:
     """Seed a fresh summary with every countable row up to ``max_id``."""
     rows = incoming.filter(F.col("event_id") <= F.lit(int(max_id))).filter(countable_filter(include_tests))
-    write_version(summarize_rows(rows), summary_dir, epoch=-1)
+    write_version(summarize_rows(rows, with_first_id=True), summary_dir, epoch=-1)
+
+
+def summary_state(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The summary kept by a stream, in the summary's columns."""
+    return read_versioned(spark, summary_dir).select(*SUMMARY_COLUMNS)
