@@ -2,8 +2,8 @@
 
 A global ``row_number()`` would pull every row into one task.  Instead rows
 are range-partitioned on the order key and sorted within each partition; the
-partition number and position inside it are frozen by a checkpoint in the
-shared checkpoint folder.  Per-partition counts (one row per partition, a
+partition number and position inside it are frozen by writing the rows once
+to the shared checkpoint folder.  Per-partition counts (one row per partition, a
 size bounded by the partition count) give each partition its offset.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyhook.session import checkpoint_dir
+from tallyhook.session import materialize
 
 
 def max_id(*columns: tuple[DataFrame, str]) -> int:
@@ -36,14 +36,14 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     deterministic.  ``start`` may be a literal or a constant column.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id().cast("long")
-    tagged = (ranged.withColumn("_id_part", part)
-              .withColumn("_id_row", F.monotonically_increasing_id() - F.shiftleft(part, 33))
-              .checkpoint(eager=True))
+    tagged = materialize(
+        ranged.withColumn("_id_part", part)
+        .withColumn("_id_row", F.monotonically_increasing_id() - F.shiftleft(part, 33)),
+        "ids")
     counts = tagged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_n"))
     before = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_id_part", F.coalesce(F.sum("_id_n").over(before), F.lit(0)).alias("_id_off"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhook.operators import ingest as ing
 from tallyhook.operators.ids import assign_consecutive_ids, max_id
 from tallyhook.schemas import DETAIL_COLUMNS, INCOMING_COLUMNS
-from tallyhook.session import apply_job_settings, work_dir
+from tallyhook.session import apply_job_settings, materialize, spread, work_dir
 from tallyhook.sources import requests as src
 from tallyhook.sources.sinks import read_versioned, write_version
 from tallyhook.sources.tables import read_table
@@ -32,7 +32,7 @@ def ingest_outputs(requests: DataFrame, start: int = 0, extra_keys: tuple[str, .
     Keys: events (incoming shape plus request_id, pos and detail columns),
     details, rejects, audit, statuses, dispositions.
     """
-    cleaned_reqs = ing.cleaned_requests(requests, extra_keys).checkpoint(eager=True)
+    cleaned_reqs = materialize(ing.cleaned_requests(spread(requests), extra_keys), "ingest-cleaned")
     cleaned = ing.clean_events(cleaned_reqs=cleaned_reqs)
     events = number_accepted(cleaned, start)
     details = events.select("event_id", F.col("event_type").alias("detail_table"), *DETAIL_COLUMNS)

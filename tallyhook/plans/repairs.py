@@ -95,9 +95,8 @@ def reprocess_archived_window(spark: SparkSession, base_dir: str, out_dir: str,
     copied, purged = repair.window_counts(archive, rows, start, end)
     if purged != copied:
         raise repair.WindowCountMismatch(copied, purged)
-    added = _commit(spark, rows, out_dir, "reprocessed")
-    incoming = _t(spark, base_dir, "incoming").unionByName(added.select(*INCOMING_COLUMNS))
-    _commit(spark, incoming, out_dir, "incoming")
+    # The copies are committed as an append to incoming; the stored table is not rewritten.
+    added = _commit(spark, rows, out_dir, "incoming_appended")
     _commit(spark, merge_summary(_t(spark, base_dir, "summary"), summarize(added)), out_dir, "summary")
     _commit(spark, repair.purge_processed_window(archive, start, end), out_dir, "archive")
     return added
@@ -118,7 +117,7 @@ def rekey_stranded(spark: SparkSession, base_dir: str, out_dir: str, lo: int, hi
     id_map = _commit(spark, repair.stranded_id_map(incoming, lo, hi, next_id), out_dir, "id_map")
     copies = (incoming.join(id_map.select(F.col("old_event_id").alias("event_id"), "new_event_id"), "event_id")
               .withColumn("event_id", F.col("new_event_id")).select(*INCOMING_COLUMNS))
-    _commit(spark, incoming.unionByName(copies), out_dir, "incoming")
+    _commit(spark, copies, out_dir, "incoming_appended")
     _commit(spark, repair.remap_detail_ids(_t(spark, base_dir, "event_details"), id_map), out_dir,
             "event_details")
     advanced = id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id"))

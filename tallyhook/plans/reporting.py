@@ -145,3 +145,15 @@ SELECT instance, mailing_id, min(dt_first) AS started_at FROM summary
 WHERE install_class = 'prod' AND event = 'processed'
 GROUP BY instance, mailing_id
 HAVING min(dt_first) BETWEEN TIMESTAMP '2023-12-31 00:00:00' AND TIMESTAMP '2024-01-31 23:59:59'"""
+
+
+def export_report_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the mailing report as labelled CSV and return the rows read back from the file."""
+    from tallyhook.session import work_dir
+    from tallyhook.sources.sinks import export_report_csv
+
+    path = f"{work_dir(spark, 'report-csv')}/report.csv"
+    rows = export_report_csv(mailing_report_job(spark, base_dir), path)
+    if rows.limit(1).count() == 0:
+        return rows
+    return spark.read.option("header", True).csv(path)

@@ -67,3 +67,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tallyhook-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and computes the plan exactly once, which a
+    checkpoint of an unpersisted plan would not.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+
+    Per-row work such as request parsing is CPU-heavy; a few large input
+    splits would otherwise leave most cores idle.  Inputs that already have
+    enough splits are left alone (no extra shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

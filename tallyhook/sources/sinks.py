@@ -21,32 +21,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
+
+
+class _Commit:
+    """One commit record, kept in the name of an empty marker file."""
+
+    def __init__(self, version: str, batch: int | None, epoch: int | None):
+        self.version, self.batch, self.epoch = version, batch, epoch
+
+    def file_name(self) -> str:
+        b = "x" if self.batch is None else str(self.batch)
+        e = "x" if self.epoch is None else str(self.epoch)
+        return f"{self.version}.b{b}.e{e}.commit"
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit | None":
+        parts = name.split(".")
+        if len(parts) != 4 or parts[3] != "commit":
+            return None
+        b, e = parts[1][1:], parts[2][1:]
+        return cls(parts[0], None if b == "x" else int(b), None if e == "x" else int(e))
 
 
 def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, table_dir: str, version: str, batch: int | None, rows: int,
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _commit(spark: SparkSession, table_dir: str, version: str, batch: int | None,
             epoch: int | None = None) -> None:
-    record = spark.createDataFrame([(version, batch, rows, epoch)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/{_COMMITS}/{version}")
+    """Append the commit marker of ``version`` (never overwrites an existing file)."""
+    name = _Commit(version, batch, epoch).file_name()
+    fs, p = _hadoop_path(spark, f"{table_dir}/{_COMMITS}/{name}")
+    fs.create(p, False).close()
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list:
-    try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir}/{_COMMITS}/*").collect()
-    except Exception as exc:  # a table with no commits yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return rows
+def _commits(spark: SparkSession, table_dir: str) -> list[_Commit]:
+    fs, p = _hadoop_path(spark, f"{table_dir}/{_COMMITS}")
+    if not fs.exists(p):
+        return []
+    found = (_Commit.parse(st.getPath().getName()) for st in fs.listStatus(p))
+    return [c for c in found if c is not None]
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
@@ -63,8 +83,7 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
-    _commit(spark, table_dir, version, None, rows, epoch)
+    _commit(spark, table_dir, version, None, epoch)
     return path
 
 
@@ -74,8 +93,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
     version = _new_version()
     path = f"{table_dir}/batch={int(batch_id)}/{version}"
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    _commit(spark, table_dir, version, int(batch_id), rows)
+    _commit(spark, table_dir, version, int(batch_id))
     return path
 
 
