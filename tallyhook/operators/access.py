@@ -27,7 +27,7 @@ def resolve_user_groups(users: DataFrame, groups: DataFrame) -> DataFrame:
     ids = (users.filter(~has_dns)
            .select("user", F.explode("gidnumber").alias("gid")))
     named = (groups.filter(F.array_contains("object_class", GROUP_CLASS))
-             .select(F.col("gidnumber").alias("gid"), F.element_at("displayname", 1).alias("group_name"))
+             .select(F.col("gidnumber").alias("gid"), F.try_element_at("displayname", F.lit(1)).alias("group_name"))
              .filter(F.col("group_name").isNotNull()))
     from_ids = ids.join(named, "gid", "inner").select("user", "group_name")
     return from_dns.unionByName(from_ids).filter(F.col("group_name").isNotNull()).distinct()

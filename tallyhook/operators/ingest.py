@@ -24,8 +24,8 @@ from tallyhook.sources.requests import request_events
 TEXT_FIELDS = ("email", "category", "instance", "install_class", "servername")
 DETAIL_TEXT_KEYS = {"smtp_id": "smtp-id", "reason": "reason", "response": "response",
                     "status": "status", "type": "type", "url": "url"}
-# Latest representable stored time (9999-12-31 23:59:59) in epoch seconds.
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second a microsecond timestamp can hold.
+MAX_EPOCH_SECONDS = 9223372036854
 
 _STRING = r'"(?:[^"\\]|\\.)*"'
 _OPENERS = r'^(?:\[|\{' + _STRING + r':)*'
@@ -40,7 +40,10 @@ def allowed_keys(event_type: Column, extra_keys: tuple[str, ...] = ()) -> Column
 
 
 def event_type_of(e: Column) -> Column:
-    return F.element_at(e["text"], F.lit("event"))
+    """The payload's event value as received: JSON null reads 'null', absent is null."""
+    text = e["text"]
+    return F.when(F.map_contains_key(text, F.lit("event")),
+                  F.coalesce(F.element_at(text, F.lit("event")), F.lit("null")))
 
 
 def is_valid_type(event_type: Column) -> Column:

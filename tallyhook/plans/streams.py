@@ -8,9 +8,9 @@ returns the final state read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhook.operators.ids import max_id
+from tallyhook.plans import summaries
 from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_SCHEMA
 from tallyhook.session import apply_job_settings, work_dir
 from tallyhook.sources.sinks import read_versioned, write_version
@@ -86,4 +86,7 @@ def live_summary_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
-__all__ = ["F"]
+# The streams' final states equal these batch statements over the same tables.
+STREAM_SUMMARY_SQL = summaries.MERGE_SUMMARY_SQL
+CUTOVER_SUMMARY_SQL = summaries.SUMMARIZE_SQL
+LIVE_SUMMARY_VIEW_SQL = summaries.SUMMARIZE_SQL

@@ -141,3 +141,28 @@ SELECT mailing_id, sp[1] AS instance, sp[2] AS install_class, event, stored_coun
 FROM j
 WHERE stored_count IS DISTINCT FROM recounted_count OR stored_dt_first IS DISTINCT FROM recounted_dt_first
    OR stored_dt_last IS DISTINCT FROM recounted_dt_last"""
+
+
+def append_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store incoming events with their detail rows as one batch of wide records.
+
+    The batch is written to its own folder and committed; a rewrite of the
+    same batch id replaces it, and readers see only committed batches.
+    Returns the stored table read back.
+    """
+    from tallyhook.operators.events import with_details
+    from tallyhook.session import work_dir
+    from tallyhook.sources.sinks import read_versioned, write_batch
+
+    table = f"{work_dir(spark, 'append-events')}/events_wide"
+    wide = with_details(_t(spark, base_dir, "incoming"), _t(spark, base_dir, "event_details"))
+    write_batch(wide, table, 0)
+    return read_versioned(spark, table)
+
+
+APPEND_EVENTS_SQL = f"""
+SELECT i.event_id, i.email, i.category, i.event_type, i.mailing_id, i.job_id, i.queue_id, i.instance,
+       i.install_class, i.servername, i.dt_created, i.dt_received, i.is_test,
+       d.smtp_id, d.reason, d.response, d.bounce_type, d.status, d.attempt_num, d.url
+FROM incoming i LEFT JOIN (SELECT DISTINCT ON (event_id, event_type) * FROM event_details) d
+  ON i.event_id = d.event_id AND i.event_type = d.event_type"""

@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # SQL settings every job needs: zoneless UTC arithmetic, adaptive execution and
-# last-wins handling of keys repeated inside one JSON object or form body.
+# last-wins handling of keys repeated inside one JSON object or form body (also
+# when nested values are read as variants).
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
