@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhook.functions.names import name_key, pick_first
+from tallyhook.functions.names import first_spelling_agg, name_key
 from tallyhook.schemas import SUMMARY_COLUMNS
 
 BUCKET_KEY = ("_k_mailing", "_k_instance", "_k_class", "_k_event")
@@ -23,14 +23,16 @@ BUCKET_KEY = ("_k_mailing", "_k_instance", "_k_class", "_k_event")
 
 def countable_filter(include_tests: bool = False, queue_col: str = "queue_id",
                      test_col: str = "is_test") -> Column:
-    """Predicate of events that summaries count: queued and, unless asked, not tests.
+    """Filter predicate of events that summaries count: queued and, unless asked, not tests.
 
-    A null queue id or test flag fails the test.
+    A null queue id or test flag makes the predicate null, which a filter
+    drops.  Kept as plain comparisons so the Parquet scan receives them as
+    pushed filters.
     """
     cond = F.col(queue_col) != F.lit(0)
     if not include_tests:
         cond = cond & (F.col(test_col) == F.lit(False))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def countable_events(events: DataFrame, include_tests: bool = False) -> DataFrame:
@@ -52,13 +54,13 @@ def summarize_rows(rows: DataFrame, *, id_col: str = "event_id", event_col: str
     ``first_event_id``, the bucket's lowest id, which incremental merges use
     to keep the lowest-id spelling whatever order batches arrive in.
     """
-    grouped = rows.groupBy(*_bucket_keys("mailing_id", "instance", "install_class", event_col))
-    agg = grouped.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min(time_col).alias("dt_first"),
-        F.max(time_col).alias("dt_last"),
-        pick_first(id_col, "instance", "install_class", "category").alias("_pick"),
-    )
+    keys = {"_k_mailing": F.col("mailing_id"), "_k_instance": name_key("instance"),
+            "_k_class": name_key("install_class"), "_k_event": F.col(event_col)}
+    agg = first_spelling_agg(rows, keys, id_col, ["instance", "install_class", "category"], [
+        ("count", F.count(F.lit(1)), "sum"),
+        ("dt_first", F.min(time_col), "min"),
+        ("dt_last", F.max(time_col), "max"),
+    ])
     return agg.select(
         F.col("_k_mailing").alias("mailing_id"),
         F.col("_pick.instance").alias("instance"),
