@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhook.operators import access
-from tallyhook.plans.reporting import REPORT_END, REPORT_START
+from tallyhook.plans.reporting import EVENTS_SQL, RATES_SQL, REPORT_END, REPORT_START, SUMS_SQL, mailings_cte
 from tallyhook.session import apply_job_settings
 from tallyhook.sources.tables import read_table
 
@@ -60,3 +60,19 @@ WITH v AS ({VISIBLE_INSTANCES_SQL}),
 hit AS (SELECT DISTINCT "user" FROM v WHERE instance = '{REQUESTED_INSTANCE}')
 SELECT v."user", v.instance FROM v
 WHERE v."user" NOT IN (SELECT "user" FROM hit) OR v.instance = '{REQUESTED_INSTANCE}'"""
+
+USER_MAILING_REPORT_SQL = f"""
+WITH scope AS ({SCOPE_INSTANCES_SQL}),
+{mailings_cte("true")},
+um AS (SELECT s."user", pm.* FROM pm
+       JOIN (SELECT DISTINCT "user", lower(rtrim(instance, ' ')) AS k FROM scope) s
+         ON lower(rtrim(pm.instance, ' ')) = s.k),
+lv AS (SELECT "user", 0 AS level, instance, mailing_id, category, submitted_at, 1::BIGINT AS mailing_count,
+              {EVENTS_SQL} FROM um
+       UNION ALL
+       SELECT "user", 1, instance, NULL, NULL, NULL, count(*)::BIGINT, {SUMS_SQL} FROM um GROUP BY "user", instance
+       UNION ALL
+       SELECT "user", 3, NULL, NULL, NULL, NULL, count(*)::BIGINT, {SUMS_SQL} FROM um GROUP BY "user")
+SELECT "user", level::INT AS level, instance, mailing_id::BIGINT AS mailing_id, category, submitted_at,
+       mailing_count, {EVENTS_SQL}, {RATES_SQL}
+FROM lv"""

@@ -91,10 +91,10 @@ def _rate(n: str, d: str) -> str:
 
 _RATES = ", ".join(f"{_rate(n, d)} AS {name}" for name, n, d in report.RATES)
 
-_MAILINGS_CTE = f"""
-allowed AS (SELECT DISTINCT lower(rtrim(name, ' ')) AS k FROM instances),
-b AS (SELECT * FROM summary
-      WHERE install_class = 'prod' AND lower(rtrim(instance, ' ')) IN (SELECT k FROM allowed)),
+def mailings_cte(instance_filter: str) -> str:
+    """CTEs ``b`` (chosen prod buckets), ``m`` and ``pm`` (one row per selected mailing)."""
+    return f"""
+b AS (SELECT * FROM summary WHERE install_class = 'prod' AND {instance_filter}),
 m AS (SELECT instance, mailing_id,
              min(dt_first) FILTER (WHERE event = 'processed') AS submitted_at,
              min((dt_first, category)) FILTER (WHERE event = 'processed') AS p,
@@ -104,6 +104,15 @@ m AS (SELECT instance, mailing_id,
              BETWEEN TIMESTAMP '{REPORT_START} 00:00:00' AND TIMESTAMP '{REPORT_END} 23:59:59'),
 pm AS (SELECT instance, mailing_id, p[2] AS category, submitted_at, {_EVENTS} FROM m)"""
 
+
+RATES_SQL = _RATES
+SUMS_SQL = _SUMS
+EVENTS_SQL = _EVENTS
+
+_MAILINGS_CTE = """
+allowed AS (SELECT DISTINCT lower(rtrim(name, ' ')) AS k FROM instances),""" + mailings_cte(
+    "lower(rtrim(instance, ' ')) IN (SELECT k FROM allowed)")
+
 PIVOT_MAILINGS_SQL = f"WITH {_MAILINGS_CTE} SELECT * FROM pm"
 
 INSTANCE_TOTALS_SQL = f"""WITH {_MAILINGS_CTE}
