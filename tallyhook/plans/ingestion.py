@@ -32,7 +32,16 @@ def ingest_outputs(requests: DataFrame, start: int = 0, extra_keys: tuple[str, .
     Keys: events (incoming shape plus request_id, pos and detail columns),
     details, rejects, audit, statuses, dispositions.
     """
-    cleaned_reqs = materialize(ing.cleaned_requests(spread(requests), extra_keys), "ingest-cleaned")
+    cleaned = ing.cleaned_requests(spread(requests), extra_keys)
+    # Keep only what the outputs need before writing the intermediate: the
+    # payload maps are consumed by then, and bodies matter only for requests
+    # that yield no events (they are quarantined whole).
+    slim = cleaned.select(
+        "request_id", "received_at", "kind",
+        F.when(F.col("evs").isNull(), F.col("body")).alias("body"),
+        F.transform("evs", lambda x: x.dropFields("text", "strs", "decoded")).alias("evs"),
+        "first_rejected")
+    cleaned_reqs = materialize(slim, "ingest-cleaned")
     cleaned = ing.clean_events(cleaned_reqs=cleaned_reqs)
     events = number_accepted(cleaned, start)
     details = events.select("event_id", F.col("event_type").alias("detail_table"), *DETAIL_COLUMNS)
@@ -153,6 +162,16 @@ def assign_event_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extend_event_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored events with typed custom-argument columns and an empty extra column."""
+    """Typed custom-argument columns for the ingested events, plus an empty extra column.
+
+    Writes the extended events (all stored columns plus the new ones) as a
+    new version; the stored table, read with the extended schema, shows the
+    new columns as null for rows written before the change.
+    """
     from tallyhook.operators.repair import DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS, extend_event_schema
-    return extend_event_schema(_requests(spark, base_dir), DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS)
+    from tallyhook.sources.tables import table_path
+
+    ext = extend_event_schema(_requests(spark, base_dir), DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS)
+    path = table_path(work_dir(spark, "extend-schema"), "incoming_extended")
+    write_version(ext, path)
+    return read_versioned(spark, path)

@@ -110,3 +110,28 @@ def test_classify_results(spark):
                                    "id bigint, processed int, event string")
     got = {r.id: r.result for r in arc.classify_results(legacy).collect()}
     assert got == {1: "ARCHIVED", 2: "SKIPPED", 3: "FAILED", 4: "SKIPPED"}
+
+
+def test_old_files_read_added_columns_as_null(spark, sf0001):
+    from tallyhook.operators.repair import read_extended
+    from tallyhook.sources.tables import table_path
+
+    df = read_extended(spark, [table_path(sf0001, "incoming")], INCOMING_SCHEMA,
+                       {"marketing_campaign_id": "bigint", "note": "string"})
+    assert df.columns[-2:] == ["marketing_campaign_id", "note"]
+    assert df.filter(F.col("note").isNotNull() | F.col("marketing_campaign_id").isNotNull()).count() == 0
+    assert df.count() == spark.read.parquet(table_path(sf0001, "incoming")).count()
+
+
+def test_custom_arguments_become_typed_columns(spark):
+    from tallyhook.operators.repair import extend_event_schema
+    from tallyhook.schemas import REQUESTS_SCHEMA
+
+    # Made-up webhook requests for the test.
+    body = ('[{"event":"open","instance":"a","mailing_id":"7","marketing_campaign_id":"42","newsletter":"x%20y"},'
+            '{"event":"open","instance":"a","mailing_id":"7","marketing_campaign_id":"n/a"}]')
+    req = spark.createDataFrame([(1, T("2024-01-01 00:00:00"), "POST", "application/json", body, None)],
+                                REQUESTS_SCHEMA)
+    got = sorted(tuple(r) for r in extend_event_schema(req, {"marketing_campaign_id": "bigint",
+                                                              "newsletter": "string"}, {"note": "string"}).collect())
+    assert got == [(1, 42, "x y", None), (2, None, None, None)]
