@@ -55,3 +55,35 @@ def test_stored_events(case, spark):
     base, events, _, _, _ = case
     got = ingestion.ingest_webhook_batch_job(spark, base).collect()
     assert as_multiset(got) == as_multiset(brute.stored_rows(events))
+
+
+def test_json_reader_payloads(case, spark):
+    base, _, _, _, _ = case
+    from tallyhook.sources.requests import read_json_batches
+
+    reqs = read_table(spark, base, "requests")
+    want = {}
+    for r in reqs.collect():
+        if r.content_type is None or "application/json" not in r.content_type:
+            continue
+        data = brute.parse_json_body(r.body)
+        for pos, e in enumerate(data or []):
+            want[(r.request_id, pos)] = {k: v if isinstance(v, str) else brute.compact(v) for k, v in e.items()}
+    got = {(r.request_id, r.pos): dict(r.payload) for r in read_json_batches(reqs).collect()}
+    assert got.keys() == want.keys()
+    diff = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not diff, diff[:2]
+
+
+def test_decoded_values(case):
+    _, events, _, _, cleaned = case
+    got = {}
+    for r in ing.decode_payloads(cleaned).collect():
+        got.setdefault((r.request_id, r.pos), {})[r.key] = r.value
+    for (rid, pos), e in events.items():
+        if not e["valid"]:
+            continue
+        f = e["fields"]
+        g = got.get((rid, pos), {})
+        for key in ("email", "category", "instance", "install_class", "servername"):
+            assert (g.get(key) or "") == f[key], ((rid, pos), key, g.get(key), f[key])
