@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhook.operators.dimensions import resolve_or_create
 from tallyhook.operators.summary import countable_filter, summarize_rows
 from tallyhook.functions.names import name_key
+from tallyhook.session import materialize
 from tallyhook.schemas import ARCHIVE_COLUMNS, INCOMING_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -74,7 +75,8 @@ def drain_incoming(incoming: DataFrame, outcomes: DataFrame, instances: DataFram
     Outcomes matching no event are ignored; the summary is not changed.
     """
     done = latest_outcomes(outcomes)
-    drained = incoming.join(done, "event_id", "inner")
+    # Written once: the dimension steps and the final rows all read it.
+    drained = materialize(incoming.join(done, "event_id", "inner"), "drained")
     resolved, new_instances, new_messages = resolve_or_create(drained, instances, messages)
     remaining = incoming_after_drain(incoming, outcomes)
     return _archive_rows(resolved), remaining, new_instances, new_messages

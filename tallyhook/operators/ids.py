@@ -29,13 +29,20 @@ def max_id(*columns: tuple[DataFrame, str]) -> int:
 
 
 def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start: int | Column,
-                           id_col: str = "event_id", partitions: int | None = None) -> DataFrame:
+                           id_col: str = "event_id", partitions: int | None = None,
+                           stage_input: bool = True) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` with no gaps.
 
     ``order`` must identify rows uniquely for the numbering to be
     deterministic.  ``start`` may be a literal or a constant column.
+    Range partitioning samples its input before the shuffle; with
+    ``stage_input`` the input is written once first, so an expensive
+    upstream plan is not computed twice (pass False when the input is a
+    cheap projection of already-written data).
     """
     spark = df.sparkSession
+    if stage_input:
+        df = materialize(df, "ids-input")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)

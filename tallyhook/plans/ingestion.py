@@ -23,7 +23,7 @@ from tallyhook.sources.tables import read_table
 def number_accepted(cleaned: DataFrame, start: int) -> DataFrame:
     """Accepted events with ids ``start + 1 ...`` in (request_id, pos) order, plus details."""
     acc = ing.accepted_events(cleaned)
-    return assign_consecutive_ids(acc, ["request_id", "pos"], start, id_col="event_id")
+    return assign_consecutive_ids(acc, ["request_id", "pos"], start, id_col="event_id", stage_input=False)
 
 
 def ingest_outputs(requests: DataFrame, start: int = 0, extra_keys: tuple[str, ...] = ()) -> dict:
