@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhook.operators.dimensions import resolve_or_create
 from tallyhook.operators.summary import countable_filter, summarize_rows
 from tallyhook.functions.names import name_key
-from tallyhook.session import materialize
+from tallyhook.session import broadcast_if_small, materialize
 from tallyhook.schemas import ARCHIVE_COLUMNS, INCOMING_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -31,9 +31,9 @@ def classify_results(legacy: DataFrame) -> DataFrame:
 
 def archived_events(archive: DataFrame, messages: DataFrame, instances: DataFrame) -> DataFrame:
     """Archive rows joined back to their message and tenant (inner joins)."""
-    m = messages.select(F.col("id").alias("_mid"), "instance_id", "mailing_id", "category")
-    i = instances.select(F.col("id").alias("_iid"), F.col("name").alias("instance"),
-                         "install_class", "servername")
+    m = broadcast_if_small(messages.select(F.col("id").alias("_mid"), "instance_id", "mailing_id", "category"))
+    i = broadcast_if_small(instances.select(F.col("id").alias("_iid"), F.col("name").alias("instance"),
+                                            "install_class", "servername"))
     j = (archive.join(m, archive["message_id"] == m["_mid"], "inner")
          .join(i, F.col("instance_id") == i["_iid"], "inner"))
     return j.select("event_id", "email", "category", "event_type", "mailing_id", "job_id",

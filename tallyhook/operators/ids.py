@@ -43,6 +43,9 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     spark = df.sparkSession
     if stage_input:
         df = materialize(df, "ids-input")
+        if df.limit(1).count() == 0:
+            # Nothing to number (common for dimension upserts): skip the range shuffle.
+            return df.withColumn(id_col, F.lit(None).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
