@@ -87,3 +87,15 @@ def test_decoded_values(case):
         g = got.get((rid, pos), {})
         for key in ("email", "category", "instance", "install_class", "servername"):
             assert (g.get(key) or "") == f[key], ((rid, pos), key, g.get(key), f[key])
+
+
+def test_stream_ingest_and_summarize(case, spark):
+    from tallyhook.operators.summary import merge_summary, summarize
+    from tallyhook.plans import streams
+    from tallyhook.schemas import INCOMING_SCHEMA, SUMMARY_COLUMNS
+
+    base, events, _, _, _ = case
+    got = streams.stream_ingest_and_summarize_job(spark, base)
+    new_events = spark.createDataFrame(brute.stored_rows(events), INCOMING_SCHEMA)
+    want = merge_summary(read_table(spark, base, "summary"), summarize(new_events))
+    assert as_multiset(got.select(*SUMMARY_COLUMNS).collect()) == as_multiset(want.collect())
