@@ -174,7 +174,7 @@ def _stage_typed(x: Column) -> Column:
 _TYPED_NAMES = ("mailing_id_n", "job_id_n", "queue_id_n", "is_test_b", "dt_created", "attempt_n", "bad_number")
 
 
-def _stage_disposition(x: Column) -> Column:
+def _stage_disposition(x: Column, keep_payload: bool = True) -> Column:
     valid = x["valid"]
     unattributed = x["instance"].isin("", "0") & x["install_class"].isin("", "0")
     non_bulk = reads_as_zero(x["mailing_id"])
@@ -184,32 +184,39 @@ def _stage_disposition(x: Column) -> Column:
                    .otherwise(F.lit("accepted")))
     reason = (F.when(~valid, F.lit("bad_event_type")).when(unattributed, F.lit("unattributed"))
               .when(non_bulk, F.lit("non_bulk")).when(bad, F.lit("bad_number")))
-    return F.struct(*_carry(x, _PAYLOAD_FIELDS + _FIELD_NAMES + _TYPED_NAMES),
+    carried = _PAYLOAD_FIELDS if keep_payload else tuple(
+        f for f in _PAYLOAD_FIELDS if f not in ("text", "strs", "decoded"))
+    return F.struct(*_carry(x, carried + _FIELD_NAMES + _TYPED_NAMES),
                     unattributed.alias("unattributed"), non_bulk.alias("non_bulk"),
                     disposition.alias("disposition0"), reason.alias("reason0"))
 
 
-def _clean_array(events: Column, extra_keys: tuple[str, ...]) -> Column:
+def _clean_array(events: Column, extra_keys: tuple[str, ...], keep_payload: bool = True) -> Column:
     staged = F.transform(events, lambda e: _stage_payload(e, extra_keys))
     staged = F.transform(staged, _stage_fields)
     staged = F.transform(staged, _stage_typed)
-    return F.transform(staged, _stage_disposition)
+    return F.transform(staged, lambda x: _stage_disposition(x, keep_payload))
 
 
-def cleaned_requests(requests: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def cleaned_requests(requests: DataFrame, extra_keys: tuple[str, ...] = (),
+                     keep_payload: bool = True) -> DataFrame:
     """One row per request: ``kind``, raw ``body``, ``evs`` (its cleaned events) and
     ``first_rejected``, the 1-based position of its first rejected event (0 if none).
 
     Each event in ``evs`` carries its own check result (``disposition0`` and
     ``reason0``); events after ``first_rejected`` become ``not_reached`` when
     exploded by :func:`clean_events`.  ``evs`` is null for an unusable request.
+    Without ``keep_payload`` the events omit their payload maps and ``body``
+    is kept only for unusable requests, which is all that storing needs.
     """
     req = request_events(requests)
     staged = req.select("request_id", "received_at", "kind", "body",
-                        _clean_array(F.col("events"), tuple(extra_keys)).alias("evs"))
+                        _clean_array(F.col("events"), tuple(extra_keys), keep_payload).alias("evs"))
     first_rejected = F.coalesce(F.array_position(
         F.transform("evs", lambda x: x["disposition0"] == "rejected"), True), F.lit(0))
-    return staged.select("*", first_rejected.cast("int").alias("first_rejected"))
+    body = F.col("body") if keep_payload else F.when(F.col("evs").isNull(), F.col("body"))
+    return staged.select("request_id", "received_at", "kind", body.alias("body"), "evs",
+                         first_rejected.cast("int").alias("first_rejected"))
 
 
 def clean_events(requests: DataFrame | None = None, extra_keys: tuple[str, ...] = (),

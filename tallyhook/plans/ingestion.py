@@ -32,16 +32,10 @@ def ingest_outputs(requests: DataFrame, start: int = 0, extra_keys: tuple[str, .
     Keys: events (incoming shape plus request_id, pos and detail columns),
     details, rejects, audit, statuses, dispositions.
     """
-    cleaned = ing.cleaned_requests(spread(requests), extra_keys)
-    # Keep only what the outputs need before writing the intermediate: the
-    # payload maps are consumed by then, and bodies matter only for requests
-    # that yield no events (they are quarantined whole).
-    slim = cleaned.select(
-        "request_id", "received_at", "kind",
-        F.when(F.col("evs").isNull(), F.col("body")).alias("body"),
-        F.transform("evs", lambda x: x.dropFields("text", "strs", "decoded")).alias("evs"),
-        "first_rejected")
-    cleaned_reqs = materialize(slim, "ingest-cleaned")
+    # Written once: every output below reads it.  Payload maps are left out
+    # (consumed by then), and bodies are kept only for unusable requests.
+    cleaned_reqs = materialize(ing.cleaned_requests(spread(requests), extra_keys, keep_payload=False),
+                               "ingest-cleaned")
     cleaned = ing.clean_events(cleaned_reqs=cleaned_reqs)
     events = number_accepted(cleaned, start)
     details = events.select("event_id", F.col("event_type").alias("detail_table"), *DETAIL_COLUMNS)
