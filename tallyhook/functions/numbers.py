@@ -25,12 +25,12 @@ def reads_as_zero(text: Column) -> Column:
 def pct_half_up(numerator: str | Column, denominator: str | Column) -> Column:
     """100 * n / d rounded half up to one decimal on the exact quotient; null when d = 0.
 
-    Uses integer arithmetic, floor((2000 n + d) / (2 d)) / 10, so ties are exact
-    for any count size.
+    Integer arithmetic only: tenths = floor((2000 n + d) / (2 d)), taken as
+    (q - q mod 2d) / 2d so the division is exact for any count size.
     """
-    n = F.col(numerator) if isinstance(numerator, str) else numerator
-    d = F.col(denominator) if isinstance(denominator, str) else denominator
-    n = n.cast("decimal(38,0)")
-    d = d.cast("decimal(38,0)")
-    tenths = F.floor((n * F.lit(2000) + d) / (d * F.lit(2)))
-    return F.when(d > 0, tenths.cast("double") / F.lit(10.0))
+    n = (F.col(numerator) if isinstance(numerator, str) else numerator).cast("long")
+    d = (F.col(denominator) if isinstance(denominator, str) else denominator).cast("long")
+    q = n * F.lit(2000) + d
+    den = d * F.lit(2)
+    tenths = (q - q % den) / den
+    return F.when(d > 0, tenths / F.lit(10.0))

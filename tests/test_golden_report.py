@@ -84,3 +84,15 @@ def test_csv_export(spark, tmp_path):
     assert lines[1] == "alpha,8,03-31-24,Edge,1,0,0,0,0,0,0,0,0"
     assert lines[4] == 'beta,7,03-01-24,"News, local",1,1,0,0,0,0,2,0,0'
     assert lines[-1] == "All Selected Senators,Grand Total,,All Mailings,5,3,0,0,1,1,2,0,0"
+
+
+def test_rates_are_exact_for_large_counts(spark):
+    from tallyhook.functions.numbers import pct_half_up
+
+    # 100 * 1234567 / 2469137 = 49.99997...; 100 * 1 / 8 = 12.5 exactly; 100 * 1 / 16 = 6.25 → 6.3
+    df = spark.createDataFrame([(1234567, 2469137), (1, 8), (1, 16), (5, 0), (2, 3)], "n bigint, d bigint")
+    got = [r.p for r in df.select(pct_half_up("n", "d").alias("p")).collect()]
+    assert got == [50.0, 12.5, 6.3, None, 66.7]
+    big = spark.createDataFrame([(1999999, 2000000 * 3)], "n bigint, d bigint")
+    # exact value 33.3333166...: rounds to 33.3
+    assert big.select(pct_half_up("n", "d").alias("p")).first().p == 33.3
