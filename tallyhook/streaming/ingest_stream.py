@@ -33,12 +33,18 @@ def read_request_stream(spark: SparkSession, landing_dir: str, glob: str | None
     return reader.parquet(landing_dir)
 
 
-def _start_id(spark: SparkSession, events_dir: str, batch_id: int, base_id: int) -> int:
-    earlier = [p for b, p in committed_batches(spark, events_dir).items() if b < batch_id]
+def _start_id(spark: SparkSession, out_dir: str, batch_id: int, base_id: int) -> int:
+    """Last id used before ``batch_id``: read from the newest earlier batch's id record.
+
+    Each batch commits a one-row record of the last id it used, so this reads
+    one tiny file instead of scanning earlier events.
+    """
+    earlier = {b: p for b, p in committed_batches(spark, table_path(out_dir, "last_event_id")).items()
+               if b < batch_id}
     if not earlier:
         return base_id
-    top = spark.read.parquet(*earlier).agg(F.max("event_id")).first()[0]
-    return max(base_id, int(top or 0))
+    top = spark.read.parquet(earlier[max(earlier)]).first()[0]
+    return max(base_id, int(top))
 
 
 def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: int,
@@ -54,9 +60,12 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
     if written and counted:
         return
     if not written:
-        start = _start_id(spark, events_dir, batch_id, base_id)
+        start = _start_id(spark, out_dir, batch_id, base_id)
         out = ingest_outputs(batch, start, extra_keys)
         write_batch(out["events"].select(*INCOMING_COLUMNS), events_dir, batch_id)
+        stored = spark.read.parquet(committed_batches(spark, events_dir)[batch_id])
+        last = stored.agg(F.coalesce(F.max("event_id"), F.lit(start)).alias("last_event_id"))
+        write_batch(last, table_path(out_dir, "last_event_id"), batch_id)
         write_batch(out["details"], table_path(out_dir, "event_details"), batch_id)
         write_batch(out["rejects"], table_path(out_dir, "rejects"), batch_id)
         write_batch(out["audit"], table_path(out_dir, "audit"), batch_id)
