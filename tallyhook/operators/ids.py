@@ -17,6 +17,10 @@ from pyspark.sql.window import Window
 
 from tallyhook.session import materialize
 
+# Inputs proven (by a count) to hold at most this many rows are numbered in
+# one ordered window instead of a range shuffle.
+SMALL_INPUT_ROWS = 100_000
+
 
 def max_id(*columns: tuple[DataFrame, str]) -> int:
     """Greatest id over the given (table, column) pairs; 0 when all are empty."""
@@ -41,13 +45,18 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     cheap projection of already-written data).
     """
     spark = df.sparkSession
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    base = F.lit(start) if not isinstance(start, Column) else start
     if stage_input:
         df = materialize(df, "ids-input")
-        if df.limit(1).count() == 0:
-            # Nothing to number (common for dimension upserts): skip the range shuffle.
+        rows = df.count()
+        if rows == 0:
+            # Nothing to number (common for dimension upserts).
             return df.withColumn(id_col, F.lit(None).cast("bigint"))
+        if rows <= SMALL_INPUT_ROWS:
+            # A counted, bounded input: one ordered window is cheaper than a range shuffle.
+            return df.withColumn(id_col, (base + F.row_number().over(Window.orderBy(*order_cols))).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id().cast("long")
     tagged = materialize(
@@ -57,7 +66,6 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     counts = tagged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_n"))
     before = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_id_part", F.coalesce(F.sum("_id_n").over(before), F.lit(0)).alias("_id_off"))
-    base = F.lit(start) if not isinstance(start, Column) else start
     out = tagged.join(F.broadcast(offsets), "_id_part").withColumn(
         id_col, (base + F.col("_id_off") + F.col("_id_row") + F.lit(1)).cast("bigint"))
     return out.drop("_id_part", "_id_row", "_id_off")

@@ -22,9 +22,10 @@ def incoming(spark, rows):
 
 def test_consecutive_ids_have_no_gaps(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 3 % 5000).alias("k"))
-    out = assign_consecutive_ids(df, ["k"], 100, id_col="new_id", partitions=5)
-    got = sorted((r.k, r.new_id) for r in out.collect())
-    assert [n for _, n in got] == list(range(101, 5101))
+    for staged in (True, False):
+        out = assign_consecutive_ids(df, ["k"], 100, id_col="new_id", partitions=5, stage_input=staged)
+        got = sorted((r.k, r.new_id) for r in out.collect())
+        assert [n for _, n in got] == list(range(101, 5101))
 
 
 def test_dimensions_first_spelling_and_stable_ids(spark):
