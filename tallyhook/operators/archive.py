@@ -94,8 +94,11 @@ def affected_messages(archive: DataFrame, messages: DataFrame, instances: DataFr
     server name; test events qualify.
     """
     since_ts = F.lit(since).cast("timestamp_ntz")
-    recent = (archive.filter((F.col("dt_created") > since_ts) & (F.col("queue_id") != 0))
-              .select(F.col("message_id").alias("_rm")))
+    # Distinct message ids of recent activity: at most one row per message,
+    # reduced map-side before the shuffle, so it can be broadcast when small.
+    recent = broadcast_if_small(
+        archive.filter((F.col("dt_created") > since_ts) & (F.col("queue_id") != 0))
+        .select(F.col("message_id").alias("_rm")).distinct())
     m = messages.filter(F.col("mailing_id") != 0)
     i = instances.filter(F.col("servername") != "").select(
         F.col("id").alias("_iid"), F.col("name").alias("instance"), "install_class", "servername")
@@ -123,8 +126,10 @@ def rebuild_summary(stored: DataFrame, archive: DataFrame, messages: DataFrame,
     The fresh buckets replace stored buckets with the same key; all other
     stored buckets are kept as they were, even if stale.
     """
-    hit = affected_messages(archive, messages, instances, since).select(
-        F.col("message_id").alias("_hm"))
+    hit = broadcast_if_small(affected_messages(archive, messages, instances, since).select(
+        F.col("message_id").alias("_hm")))
+    # A semi join against the (broadcast) affected messages: a hot message's
+    # archive rows stay where they are instead of meeting in one partition.
     rows = archive.join(hit, archive["message_id"] == hit["_hm"], "left_semi")
     flat = archived_events(rows, messages, instances).filter(countable_filter())
     fresh = summarize_rows(flat)
