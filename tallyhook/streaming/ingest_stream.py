@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
-from tallyhook.schemas import DETAIL_COLUMNS, INCOMING_COLUMNS, REQUESTS_SCHEMA
+from tallyhook.schemas import INCOMING_COLUMNS, REQUESTS_SCHEMA
 from tallyhook.sources.sinks import committed_batches, last_epoch, read_versioned, write_batch, write_version
 from tallyhook.sources.tables import table_path
 
@@ -56,7 +56,8 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
     events_dir = table_path(out_dir, "incoming")
     status_dir = table_path(out_dir, "request_status")
     written = batch_id in committed_batches(spark, status_dir)
-    counted = summary_dir is None or (last_epoch(spark, summary_dir) or -1) >= batch_id
+    done = None if summary_dir is None else last_epoch(spark, summary_dir)
+    counted = summary_dir is None or (done is not None and done >= batch_id)
     if written and counted:
         return
     if not written:
@@ -91,6 +92,3 @@ def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
     from tallyhook.schemas import INCOMING_SCHEMA
     return read_versioned(spark, table_path(out_dir, "incoming"), INCOMING_SCHEMA)
 
-
-__all__ = ["read_request_stream", "ingest_micro_batch", "start_ingest_stream", "stored_events",
-           "DETAIL_COLUMNS", "OUTPUTS"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhook.operators.ingest import clean_events
 from tallyhook.operators.summary import merge_summary, summarize
-from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_COLUMNS
 from tallyhook.sources.sinks import read_versioned
 from tallyhook.sources.tables import read_table
 from tallyhook.streaming import ingest_stream as ist
@@ -100,3 +100,18 @@ def test_ingest_stream_restart_and_replay(spark, sf0001, tmp_path):
     first = spark.read.parquet(f"{landing}/a0.parquet")
     ist.ingest_micro_batch(first, 0, out, base)
     assert rows(ist.stored_events(spark, out), INCOMING_COLUMNS) == before
+
+
+def test_ingest_and_summary_replay_of_first_batch(spark, sf0001, tmp_path):
+    from tallyhook.operators.summary import merge_summary, summarize
+
+    requests = read_table(spark, sf0001, "requests")
+    stored = read_table(spark, sf0001, "summary")
+    out, summary_dir = str(tmp_path / "out"), str(tmp_path / "summary")
+    sst.seed_summary(spark, summary_dir, stored)
+    ist.ingest_micro_batch(requests, 0, out, 1000, summary_dir=summary_dir)
+    once = rows(sst.summary_state(spark, summary_dir), SUMMARY_COLUMNS)
+    ist.ingest_micro_batch(requests, 0, out, 1000, summary_dir=summary_dir)
+    assert rows(sst.summary_state(spark, summary_dir), SUMMARY_COLUMNS) == once
+    want = merge_summary(stored, summarize(ist.stored_events(spark, out)))
+    assert once == rows(want, SUMMARY_COLUMNS)
