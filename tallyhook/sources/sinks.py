@@ -135,6 +135,18 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | N
     return reader.parquet(path)
 
 
+# Header of the exported report, in column order: tenant, mailing id, submission date, mailing
+# name, then the nine counts (processed, delivered, dropped, deferred, bounce, open, click,
+# spamreport, unsubscribe).
+REPORT_CSV_HEADER = (
+    "Senator Name", "Mailing ID", "Submission Date", "Mailer Name", "Processed", "Delivered",
+    "Dropped", "Deferred", "Bounced", "Opened", "Clicked", "Spamreps", "Unsubs",
+)
+# Default labels of the total rows (overridable per export).
+REPORT_LABELS = {"all_mailings": "All Mailings", "all_instances": "All Selected Senators",
+                 "grand_total": "Grand Total"}
+
+
 def export_report_csv(report: DataFrame, path: str, labels: dict | None = None) -> DataFrame:
     """Write a mailing report as CSV with a header and 13 columns.
 
@@ -146,12 +158,8 @@ def export_report_csv(report: DataFrame, path: str, labels: dict | None = None)
     from tallyhook.operators.report import order_report
     from tallyhook.schemas import REPORT_EVENTS
 
-    lab = {"all_mailings": "All Mailings", "all_instances": "All Selected Senators",
-           "grand_total": "Grand Total", **(labels or {})}
-    headers = {"instance": "Senator Name", "mailing_id": "Mailing ID", "date": "Submission Date",
-               "category": "Mailer Name", "processed": "Processed", "delivered": "Delivered",
-               "dropped": "Dropped", "deferred": "Deferred", "bounce": "Bounced", "open": "Opened",
-               "click": "Clicked", "spamreport": "Spamreps", "unsubscribe": "Unsubs"}
+    lab = {**REPORT_LABELS, **(labels or {})}
+    headers = dict(zip(("instance", "mailing_id", "date", "category") + REPORT_EVENTS, REPORT_CSV_HEADER))
     level = F.col("level")
     rows = order_report(report).select(
         "row_pos",
