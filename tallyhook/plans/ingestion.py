@@ -131,8 +131,19 @@ def event_dispositions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ing.event_dispositions(_cleaned(spark, base_dir))
 
 
+def _commit_and_read(spark: SparkSession, df: DataFrame, job: str, name: str,
+                     partition_by: list[str] | None = None) -> DataFrame:
+    from tallyhook.sources.tables import table_path
+
+    path = table_path(work_dir(spark, job), name)
+    write_version(df, path, partition_by=partition_by)
+    return read_versioned(spark, path).select(*df.columns)
+
+
 def reject_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ing.reject_quarantine(ing.cleaned_requests(_requests(spark, base_dir)))
+    """The quarantine table, written and read back."""
+    rows = ing.reject_quarantine(ing.cleaned_requests(_requests(spark, base_dir)))
+    return _commit_and_read(spark, rows, "quarantine", "rejects")
 
 
 def batch_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,8 +152,9 @@ def batch_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_event_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail rows of the accepted events, numbered as the batch ingest numbers them."""
-    events = number_accepted(_cleaned(spark, base_dir), 0)
-    return events.select("event_id", F.col("event_type").alias("detail_table"), *DETAIL_COLUMNS)
+    details = ingest_outputs(_requests(spark, base_dir), 0)["details"]
+    # One table partitioned by type: each partition is one per-type detail table.
+    return _commit_and_read(spark, details, "details", "event_details", partition_by=["detail_table"])
 
 
 def assign_event_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +163,7 @@ def assign_event_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     start = max_id((read_table(spark, base_dir, "incoming"), "event_id"),
                    (read_table(spark, base_dir, "archive"), "event_id"),
                    (read_table(spark, base_dir, "legacy_events"), "id"))
-    events = number_accepted(_cleaned(spark, base_dir), start)
+    events = ingest_outputs(_requests(spark, base_dir), start)["events"]
     return events.select("request_id", "pos", "event_id")
 
 
