@@ -65,13 +65,23 @@ def _json_events() -> Column:
               & ~F.exists(texts, lambda m: m.isNull()))
     events = F.transform(texts, lambda m, i: F.struct(
         i.alias("pos"),
-        m.alias("text"),
-        F.transform_values(F.element_at(kinds, i + 1),
+        last_wins(m).alias("text"),
+        F.transform_values(last_wins(F.element_at(kinds, i + 1)),
                            lambda k, v: F.schema_of_variant(v) == F.lit("STRING")).alias("strs"),
         F.element_at(raws, i + 1).alias("raw")))
     return F.when(usable, events)
 
 
+def last_wins(m: Column) -> Column:
+    """Rebuild a parsed JSON object map so a repeated key keeps its last value.
+
+    The JSON reader keeps every occurrence of a repeated key; rebuilding the
+    map under the session's last-wins key policy keeps one entry per key, at
+    the key's first position, holding its last value.
+    """
+    return F.map_from_entries(F.map_entries(m))
+
+
 def form_entries(text: Column) -> Column:
     """URL-encoded ``k=v&...`` text → array of (arr, k, v) with decoded keys and values.
 
