@@ -59,7 +59,7 @@ def reduce_json(text: Column) -> Column:
     """
     rest = F.regexp_replace(text, _OPENERS, "")
     token = F.regexp_extract(rest, "^(" + _STRING + ")", 1)
-    unescaped = F.element_at(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 1)
+    unescaped = F.try_element_at(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), F.lit(1))
     number = F.regexp_extract(rest, r"^(-?[0-9][0-9.eE+\-]*)", 1)
     return (F.when(rest.startswith("]") | rest.startswith("}"), F.lit(""))
             .when(rest.startswith('"'), unescaped)

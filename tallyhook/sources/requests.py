@@ -66,9 +66,9 @@ def _json_events() -> Column:
     events = F.transform(texts, lambda m, i: F.struct(
         i.alias("pos"),
         last_wins(m).alias("text"),
-        F.transform_values(last_wins(F.element_at(kinds, i + 1)),
+        F.transform_values(last_wins(F.try_element_at(kinds, i + 1)),
                            lambda k, v: F.schema_of_variant(v) == F.lit("STRING")).alias("strs"),
-        F.element_at(raws, i + 1).alias("raw")))
+        F.try_element_at(raws, i + 1).alias("raw")))
     return F.when(usable, events)
 
 
