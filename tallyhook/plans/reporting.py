@@ -166,3 +166,15 @@ def export_report_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     if rows.limit(1).count() == 0:
         return rows
     return spark.read.option("header", True).csv(path)
+
+_CSV_COUNTS = ", ".join(
+    f'CAST({t} AS VARCHAR) AS "{h}"' for t, h in zip(REPORT_EVENTS, (
+        "Processed", "Delivered", "Dropped", "Deferred", "Bounced", "Opened", "Clicked", "Spamreps", "Unsubs")))
+
+EXPORT_REPORT_CSV_SQL = f"""{_LEVELS}
+SELECT CASE WHEN level = 3 THEN 'All Selected Senators' ELSE instance END AS "Senator Name",
+       CASE WHEN level = 3 THEN 'Grand Total' ELSE CAST(mailing_id AS VARCHAR) END AS "Mailing ID",
+       strftime(submitted_at, '%m-%d-%y') AS "Submission Date",
+       CASE WHEN level = 0 THEN category ELSE 'All Mailings' END AS "Mailer Name",
+       {_CSV_COUNTS}
+FROM lv"""

@@ -16,6 +16,7 @@ CASES = [
     (rp.grand_total_job, rp.GRAND_TOTAL_SQL),
     (rp.with_rates_job, rp.WITH_RATES_SQL),
     (rp.order_report_job, rp.ORDER_REPORT_SQL),
+    (rp.export_report_csv_job, rp.EXPORT_REPORT_CSV_SQL),
     (sm.scan_event_table_job, sm.SCAN_EVENT_TABLE_SQL),
     (sm.countable_events_job, sm.COUNTABLE_EVENTS_SQL),
     (sm.summarize_job, sm.SUMMARIZE_SQL),
