@@ -17,7 +17,7 @@ from tallyhook.operators.ids import max_id
 from tallyhook.operators.summary import merge_summary, summarize
 from tallyhook.schemas import INCOMING_COLUMNS
 from tallyhook.session import apply_job_settings, work_dir
-from tallyhook.sources.sinks import read_versioned, write_version
+from tallyhook.sources.sinks import read_versioned, rewrite_affected_files, write_version
 from tallyhook.sources.tables import read_table, table_path
 
 WINDOW_START = "2023-10-01 00:00:00"
@@ -48,9 +48,14 @@ def extract_processed_window_job(spark: SparkSession, base_dir: str) -> DataFram
     return repair.extract_processed_window(_archived(spark, base_dir), WINDOW_START, WINDOW_END)
 
 
+def purge_window(archive: DataFrame, out_dir: str, start, end) -> DataFrame:
+    """Commit the archive without the window, rewriting only the files holding window rows."""
+    return rewrite_affected_files(archive, table_path(out_dir, "archive"),
+                                  drop=repair.in_window(start, end))
+
+
 def purge_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    new = repair.purge_processed_window(_t(spark, base_dir, "archive"), WINDOW_START, WINDOW_END)
-    return _commit(spark, new, work_dir(spark, "purge"), "archive")
+    return purge_window(_t(spark, base_dir, "archive"), work_dir(spark, "purge"), WINDOW_START, WINDOW_END)
 
 
 def move_processed_window(spark: SparkSession, base_dir: str, out_dir: str, start, end) -> DataFrame:
@@ -66,7 +71,7 @@ def move_processed_window(spark: SparkSession, base_dir: str, out_dir: str, star
     if purged != copied:
         raise repair.WindowCountMismatch(copied, purged)
     moved = _commit(spark, copy, out_dir, "moved_window")
-    _commit(spark, repair.purge_processed_window(archive, start, end), out_dir, "archive")
+    purge_window(archive, out_dir, start, end)
     return moved
 
 
@@ -98,7 +103,7 @@ def reprocess_archived_window(spark: SparkSession, base_dir: str, out_dir: str,
     # The copies are committed as an append to incoming; the stored table is not rewritten.
     added = _commit(spark, rows, out_dir, "incoming_appended")
     _commit(spark, merge_summary(_t(spark, base_dir, "summary"), summarize(added)), out_dir, "summary")
-    _commit(spark, repair.purge_processed_window(archive, start, end), out_dir, "archive")
+    purge_window(archive, out_dir, start, end)
     return added
 
 

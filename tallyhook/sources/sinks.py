@@ -9,6 +9,10 @@ versions can be expired by an operator outside these jobs.
 Batch-partitioned tables (such as stored events written per micro-batch)
 keep one version series per batch id; rewriting a batch id commits a new
 version of that batch, replacing it for readers.
+
+Removing rows (purging a window, draining) commits a *manifest* version: the
+data files without removed rows are listed as they are, and only the files
+holding such rows are rewritten.
 """
 
 from __future__ import annotations
@@ -47,6 +51,11 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# A version id ending in this marker is a manifest: a list of data files,
+# some kept from earlier versions, instead of a folder of its own.
+_MANIFEST = "m"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -122,19 +131,69 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
     """Current state of a versioned table: newest whole version, or all newest batches."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     batches = committed_batches(spark, table_dir)
     if batches:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(*[batches[b] for b in sorted(batches)])
     path = latest_version(spark, table_dir)
     if path is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_dir}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if path.endswith(_MANIFEST):
+        version = path.rsplit("/", 1)[1]
+        files = [r.value for r in spark.read.text(f"{table_dir}/_manifests/{version}.txt").collect()]
+        return reader.parquet(*files)
     return reader.parquet(path)
 
 
+def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str]) -> str:
+    """Commit a version made of existing data files (listed, not copied)."""
+    version = _new_version() + _MANIFEST
+    fs, p = _hadoop_path(spark, f"{table_dir}/_manifests/{version}.txt")
+    out = fs.create(p, False)
+    out.write(bytearray("\n".join(files).encode("utf-8")))
+    out.close()
+    _commit(spark, table_dir, version, None)
+    return f"{table_dir}/{version}"
+
+
+def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
+                           drop_keys: DataFrame | None = None, on: list[str] | None = None) -> DataFrame:
+    """Commit ``table`` without some rows, rewriting only the files that hold them.
+
+    ``table`` must be a plain scan of Parquet files.  Rows to remove are given
+    either by ``drop``, a boolean Column over the table (null keeps the row),
+    or by ``drop_keys``, a DataFrame of key values matched on ``on``.  Files
+    without such rows are kept as they are and listed in the new version's
+    manifest; only the affected files are rewritten.  Just the names of the
+    affected files reach the driver.
+    """
+    spark = table.sparkSession
+    files = table.inputFiles()
+    tagged = table.select("*", F.input_file_name().alias("_file"))
+    if drop is not None:
+        doomed = tagged.filter(drop)
+
+        def remove(df):
+            return df.filter(~F.coalesce(drop, F.lit(False)))
+    else:
+        keys = drop_keys.select(*on).distinct()
+        doomed = tagged.join(keys, on, "left_semi")
+
+        def remove(df):
+            return df.join(keys, on, "left_anti").select(*table.columns)
+    hit = {r[0] for r in doomed.select("_file").distinct().collect()}
+    kept = [f for f in files if f not in hit]
+    rewritten: list[str] = []
+    if hit:
+        path = f"{table_dir}/{_new_version()}"
+        remove(spark.read.schema(table.schema).parquet(*sorted(hit))).write.mode("errorifexists").parquet(path)
+        rewritten = spark.read.parquet(path).inputFiles()
+    write_manifest_version(spark, table_dir, kept + rewritten)
+    return read_versioned(spark, table_dir)
+
+
 # Header of the exported report, in column order: tenant, mailing id, submission date, mailing
 # name, then the nine counts (processed, delivered, dropped, deferred, bounce, open, click,
 # spamreport, unsubscribe).

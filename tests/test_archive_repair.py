@@ -136,3 +136,20 @@ def test_custom_arguments_become_typed_columns(spark):
     got = sorted(tuple(r) for r in extend_event_schema(req, {"marketing_campaign_id": "bigint",
                                                               "newsletter": "string"}, {"note": "string"}).collect())
     assert got == [(1, 42, "x y", None), (2, None, None, None)]
+
+
+def test_rewrite_touches_only_affected_files(spark, tmp_path):
+    from tallyhook.sources.sinks import read_versioned, rewrite_affected_files
+
+    src = str(tmp_path / "src")
+    spark.range(0, 400).repartitionByRange(4, "id").write.parquet(src)
+    table = spark.read.parquet(src)
+    before = set(table.inputFiles())
+    out = rewrite_affected_files(table, str(tmp_path / "t"), drop=(F.col("id") >= 10) & (F.col("id") < 20))
+    assert sorted(r.id for r in out.collect()) == [i for i in range(400) if not 10 <= i < 20]
+    after = set(read_versioned(spark, str(tmp_path / "t")).inputFiles())
+    assert len(before & after) == 3 and len(after - before) >= 1
+    keys = spark.createDataFrame([(5,), (399,)], "id bigint")
+    again = rewrite_affected_files(spark.read.parquet(src), str(tmp_path / "u"), drop_keys=keys, on=["id"])
+    assert again.count() == 398
+    assert len(set(read_versioned(spark, str(tmp_path / "u")).inputFiles()) & before) == 2
