@@ -123,8 +123,12 @@ def rekey_stranded(spark: SparkSession, base_dir: str, out_dir: str, lo: int, hi
     copies = (incoming.join(id_map.select(F.col("old_event_id").alias("event_id"), "new_event_id"), "event_id")
               .withColumn("event_id", F.col("new_event_id")).select(*INCOMING_COLUMNS))
     _commit(spark, copies, out_dir, "incoming_appended")
-    _commit(spark, repair.remap_detail_ids(_t(spark, base_dir, "event_details"), id_map), out_dir,
-            "event_details")
+    # Detail rows move to their new ids in one commit; only files holding them are rewritten.
+    details = _t(spark, base_dir, "event_details")
+    keys = id_map.select(F.col("old_event_id").alias("event_id"), "event_type")
+    moved = repair.remap_detail_ids(details.join(keys, ["event_id", "event_type"], "left_semi"), id_map)
+    rewrite_affected_files(details, table_path(out_dir, "event_details"), drop_keys=keys,
+                           on=["event_id", "event_type"], add=moved)
     advanced = id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id"))
     _commit(spark, advanced, out_dir, "next_event_id")
     return id_map

@@ -159,9 +159,14 @@ def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str]
 
 
 def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
-                           drop_keys: DataFrame | None = None, on: list[str] | None = None) -> DataFrame:
+                           drop_keys: DataFrame | None = None, on: list[str] | None = None,
+                           add: DataFrame | None = None) -> DataFrame:
     """Commit ``table`` without some rows, rewriting only the files that hold them.
 
+    ``add`` rows (same columns) are written alongside and committed in the
+    same version, so a move of rows (remove, then add under new keys) is one
+    commit.
+
     ``table`` must be a plain scan of Parquet files.  Rows to remove are given
     either by ``drop``, a boolean Column over the table (null keeps the row),
     or by ``drop_keys``, a DataFrame of key values matched on ``on``.  Files
@@ -190,6 +195,10 @@ def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
         path = f"{table_dir}/{_new_version()}"
         remove(spark.read.schema(table.schema).parquet(*sorted(hit))).write.mode("errorifexists").parquet(path)
         rewritten = spark.read.parquet(path).inputFiles()
+    if add is not None:
+        path = f"{table_dir}/{_new_version()}"
+        add.select(*table.columns).write.mode("errorifexists").parquet(path)
+        rewritten += spark.read.parquet(path).inputFiles()
     write_manifest_version(spark, table_dir, kept + rewritten)
     return read_versioned(spark, table_dir)
 

@@ -153,3 +153,15 @@ def test_rewrite_touches_only_affected_files(spark, tmp_path):
     again = rewrite_affected_files(spark.read.parquet(src), str(tmp_path / "u"), drop_keys=keys, on=["id"])
     assert again.count() == 398
     assert len(set(read_versioned(spark, str(tmp_path / "u")).inputFiles()) & before) == 2
+
+
+def test_rekey_job_moves_detail_rows_once(spark, sf0001):
+    from tallyhook.plans import repairs
+    from tallyhook.session import work_dir
+    from tallyhook.sources.sinks import read_versioned
+
+    out = work_dir(spark, "rekey-test")
+    id_map = repairs.rekey_stranded(spark, sf0001, out, repairs.STRANDED_LO, repairs.STRANDED_HI)
+    details = read_versioned(spark, f"{out}/event_details.parquet")
+    want = repair.remap_detail_ids(spark.read.parquet(f"{sf0001}/event_details.parquet"), id_map)
+    assert sorted(map(tuple, details.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
