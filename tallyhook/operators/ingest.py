@@ -1,10 +1,11 @@
 """Webhook ingest: validate, clean, filter, type and route raw events.
 
 Each stage is a Column function of one raw event struct ``e`` (see
-:mod:`tallyhook.sources.requests`).  :func:`clean_events` applies them inside
-each request's event array, so the rule "a request stops at its first
-rejected event" is evaluated within the request row, without a shuffle.
-Later events of such a request are ``not_reached``.
+:mod:`tallyhook.sources.requests`).  :func:`cleaned_requests` applies them,
+stage after stage, inside each request's event array, so the rule "a request
+stops at its first rejected event" is evaluated within the request row,
+without a shuffle; :func:`clean_events` then explodes the arrays.  Later
+events of such a request are ``not_reached``.
 
 Order of checks: unknown event type (rejected) → no tenant or install class
 (skipped) → no bulk mailing (skipped) → bad number (rejected) → accepted.
