@@ -69,13 +69,36 @@ def reduce_json(text: Column) -> Column:
             .otherwise(number))
 
 
+def _scalar_or_nested(value: Column, is_string: Column) -> Column:
+    return (F.when(F.coalesce(is_string, F.lit(True)), value)
+            .when(value.isNull(), F.lit(""))
+            .when(value == "true", F.lit("1"))
+            .when(value == "false", F.lit(""))
+            .when(value.startswith("[") | value.startswith("{"), reduce_json(value))
+            .otherwise(value))
+
+
+def reduce_object(text: Column) -> Column:
+    """First value of a JSON object text, a repeated key keeping its last value."""
+    from tallyhook.sources.requests import last_wins
+
+    values = last_wins(F.from_json(text, "map<string,string>"))
+    kinds = last_wins(F.from_json(text, "map<string,variant>"))
+    first = F.try_element_at(F.map_values(values), F.lit(1))
+    first_is_string = F.schema_of_variant(F.try_element_at(F.map_values(kinds), F.lit(1))) == F.lit("STRING")
+    return (F.when(values.isNull() | kinds.isNull(), reduce_json(text))
+            .when(F.size(values) == 0, F.lit(""))
+            .otherwise(_scalar_or_nested(first, first_is_string)))
+
+
 def flatten_value(value: Column, is_string: Column) -> Column:
     """One payload value reduced to a scalar text (form values are strings)."""
     return (F.when(F.coalesce(is_string, F.lit(True)), value)
             .when(value.isNull(), F.lit(""))
             .when(value == "true", F.lit("1"))
             .when(value == "false", F.lit(""))
-            .when(value.startswith("[") | value.startswith("{"), reduce_json(value))
+            .when(value.startswith("{"), reduce_object(value))
+            .when(value.startswith("["), reduce_json(value))
             .otherwise(value))
 
 

@@ -45,7 +45,8 @@ ROWS = [
     (15, "POST", J, '[{"event":"open","category":[[],"a"],"instance":"alpha","mailing_id":"7","is_test":true},'
                     '{"event":"open","instance":"alpha","mailing_id":"0.0"}]', None),
     (16, "POST", J, '[{"event":"open","instance":"alpha","mailing_id":"7"}, "not an object"]', None),
-    (18, "POST", J, '[{"event":"open","instance":"a","mailing_id":"7","job_id":"5","job_id":"6"}]', None),
+    (18, "POST", J, '[{"event":"open","instance":"a","mailing_id":"7","job_id":"5","job_id":"6",'
+                    '"category":{"x":"1","y":"3","x":"2"}}]', None),
     (17, "POST", "application/json; charset=utf-8", '[{"event":"open","instance":"a","mailing_id":"7",'
                                                     '"timestamp":"-5"}]', None),
 ]
@@ -117,8 +118,8 @@ def test_defaults_and_details(events):
 
 
 def test_repeated_key_keeps_last_value(events, requests):
-    rows = by_key(ing.to_event_rows(events), "job_id")
-    assert rows[(18, 0)] == (6,)
+    rows = by_key(ing.to_event_rows(events), "job_id", "category")
+    assert rows[(18, 0)] == (6, "2")
     payload = by_key(read_json_batches(requests), "payload")[(18, 0)][0]
     assert payload["job_id"] == "6"
 
