@@ -49,3 +49,9 @@ def test_no_unpartitioned_window_over_events(spark, sf001):
     for job in (summaries.summarize_job, summaries.full_recount_summary_job, ingestion.event_dispositions_job):
         plan = plan_text(job(spark, sf001))
         assert "Window" not in plan
+
+
+def test_request_rules_need_no_shuffle(spark, sf001):
+    for job in (ingestion.event_dispositions_job, ingestion.batch_outcomes_job,
+                ingestion.audit_unexpected_keys_job, ingestion.to_event_rows_job):
+        assert "Exchange" not in plan_text(job(spark, sf001)), job.__name__
