@@ -58,20 +58,35 @@ def stream_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sst.summary_state(spark, summary_dir)
 
 
-def cutover_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A fresh summary: backfill up to the fixed max id, stream the rows above it."""
-    out = work_dir(spark, "cutover")
-    incoming = _t(spark, base_dir, "incoming")
-    fixed = max_id((incoming, "event_id"))
-    write_version(spark.createDataFrame([(fixed,)], "max_id bigint"), f"{out}/cutover_max_id")
-    summary_dir = f"{out}/summary"
-    sst.cutover_backfill(incoming, summary_dir, fixed)
+def run_cutover(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Start (or resume) a fresh summary over the live incoming table in ``out_dir``.
+
+    The first run fixes and commits max_id before counting, then backfills
+    rows up to it; later runs reuse both.  Rows above max_id are streamed with
+    a checkpoint, so a restart neither recounts nor skips a row.
+    """
+    marker = f"{out_dir}/cutover_max_id"
+    try:
+        fixed = int(read_versioned(spark, marker).first()[0])
+    except FileNotFoundError:
+        fixed = max_id((_t(spark, base_dir, "incoming"), "event_id"))
+        write_version(spark.createDataFrame([(fixed,)], "max_id bigint"), marker)
+    summary_dir = f"{out_dir}/summary"
+    try:
+        read_versioned(spark, summary_dir)
+    except FileNotFoundError:
+        sst.cutover_backfill(_t(spark, base_dir, "incoming"), summary_dir, fixed)
     q = sst.start_summary_stream(sst.read_event_stream(spark, base_dir, "incoming.parquet", after_id=fixed),
-                                 summary_dir, f"{out}/_checkpoint")
+                                 summary_dir, f"{out_dir}/_checkpoint")
     q.awaitTermination()
     return sst.summary_state(spark, summary_dir)
 
 
+def cutover_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fresh summary: backfill up to the fixed max id, stream the rows above it."""
+    return run_cutover(spark, base_dir, work_dir(spark, "cutover"))
+
+
 def live_summary_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final state of the update-mode live bucket view over the incoming stream."""
     apply_job_settings(spark)

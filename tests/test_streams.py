@@ -115,3 +115,12 @@ def test_ingest_and_summary_replay_of_first_batch(spark, sf0001, tmp_path):
     assert rows(sst.summary_state(spark, summary_dir), SUMMARY_COLUMNS) == once
     want = merge_summary(stored, summarize(ist.stored_events(spark, out)))
     assert once == rows(want, SUMMARY_COLUMNS)
+
+
+def test_cutover_restart_neither_recounts_nor_skips(spark, sf0001, tmp_path):
+    from tallyhook.plans.streams import run_cutover
+
+    out = str(tmp_path / "cutover")
+    first = rows(run_cutover(spark, sf0001, out), SUMMARY_COLUMNS)
+    again = rows(run_cutover(spark, sf0001, out), SUMMARY_COLUMNS)
+    assert first == again == rows(summarize(read_table(spark, sf0001, "incoming")), SUMMARY_COLUMNS)
