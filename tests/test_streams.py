@@ -124,3 +124,15 @@ def test_cutover_restart_neither_recounts_nor_skips(spark, sf0001, tmp_path):
     first = rows(run_cutover(spark, sf0001, out), SUMMARY_COLUMNS)
     again = rows(run_cutover(spark, sf0001, out), SUMMARY_COLUMNS)
     assert first == again == rows(summarize(read_table(spark, sf0001, "incoming")), SUMMARY_COLUMNS)
+
+
+def test_live_view_restart_resumes_state(spark, sf0001, tmp_path):
+    incoming = read_table(spark, sf0001, "incoming")
+    landing = tmp_path / "landing"
+    view_dir, ckpt = str(tmp_path / "view"), str(tmp_path / "ckpt")
+    land(incoming.filter(F.col("event_id") % 3 != 0), str(landing), 2, "a")
+    sst.start_live_view(sst.read_event_stream(spark, str(landing)), view_dir, ckpt).awaitTermination()
+    land(incoming.filter(F.col("event_id") % 3 == 0), str(landing), 2, "b")
+    sst.start_live_view(sst.read_event_stream(spark, str(landing)), view_dir, ckpt).awaitTermination()
+    got = sst.view_rows(read_versioned(spark, view_dir))
+    assert rows(got, SUMMARY_COLUMNS) == rows(summarize(incoming), SUMMARY_COLUMNS)
