@@ -17,7 +17,7 @@ from tallyhook.operators.ids import max_id
 from tallyhook.operators.summary import merge_summary, summarize
 from tallyhook.schemas import INCOMING_COLUMNS
 from tallyhook.session import apply_job_settings, work_dir
-from tallyhook.sources.sinks import read_versioned, rewrite_affected_files, write_version
+from tallyhook.sources.sinks import commit_all, rewrite_affected_files, write_version
 from tallyhook.sources.tables import read_table, table_path
 
 WINDOW_START = "2023-10-01 00:00:00"
@@ -38,20 +38,21 @@ def _archived(spark: SparkSession, base_dir: str) -> DataFrame:
                                _t(spark, base_dir, "instances"))
 
 
-def _commit(spark, df, out_dir, name) -> DataFrame:
+def _commit(spark, df, out_dir, name, pending: list | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` (committed now, or added to
+    ``pending``) and read the written rows back."""
     path = table_path(out_dir, name)
-    write_version(df, path)
-    return read_versioned(spark, path)
+    return spark.read.parquet(write_version(df, path, pending=pending))
 
 
 def extract_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.extract_processed_window(_archived(spark, base_dir), WINDOW_START, WINDOW_END)
 
 
-def purge_window(archive: DataFrame, out_dir: str, start, end) -> DataFrame:
+def purge_window(archive: DataFrame, out_dir: str, start, end, pending: list | None = None) -> DataFrame:
     """Commit the archive without the window, rewriting only the files holding window rows."""
     return rewrite_affected_files(archive, table_path(out_dir, "archive"),
-                                  drop=repair.in_window(start, end))
+                                  drop=repair.in_window(start, end), pending=pending)
 
 
 def purge_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,8 +71,10 @@ def move_processed_window(spark: SparkSession, base_dir: str, out_dir: str, star
     copied, purged = repair.window_counts(archive, copy, start, end)
     if purged != copied:
         raise repair.WindowCountMismatch(copied, purged)
-    moved = _commit(spark, copy, out_dir, "moved_window")
-    purge_window(archive, out_dir, start, end)
+    pending: list = []
+    moved = _commit(spark, copy, out_dir, "moved_window", pending)
+    purge_window(archive, out_dir, start, end, pending)
+    commit_all(spark, pending)
     return moved
 
 
@@ -100,10 +103,13 @@ def reprocess_archived_window(spark: SparkSession, base_dir: str, out_dir: str,
     copied, purged = repair.window_counts(archive, rows, start, end)
     if purged != copied:
         raise repair.WindowCountMismatch(copied, purged)
-    # The copies are committed as an append to incoming; the stored table is not rewritten.
-    added = _commit(spark, rows, out_dir, "incoming_appended")
-    _commit(spark, merge_summary(_t(spark, base_dir, "summary"), summarize(added)), out_dir, "summary")
-    purge_window(archive, out_dir, start, end)
+    # Every table is written first and committed together at the end.  The
+    # copies are an append to incoming; the stored table is not rewritten.
+    pending: list = []
+    added = _commit(spark, rows, out_dir, "incoming_appended", pending)
+    _commit(spark, merge_summary(_t(spark, base_dir, "summary"), summarize(added)), out_dir, "summary", pending)
+    purge_window(archive, out_dir, start, end, pending)
+    commit_all(spark, pending)
     return added
 
 
@@ -119,18 +125,20 @@ def rekey_stranded(spark: SparkSession, base_dir: str, out_dir: str, lo: int, hi
     """Re-key stranded events; commits copies in incoming, remapped details and the next id."""
     incoming = _t(spark, base_dir, "incoming")
     next_id = max_id((incoming, "event_id")) + 1
-    id_map = _commit(spark, repair.stranded_id_map(incoming, lo, hi, next_id), out_dir, "id_map")
+    pending: list = []
+    id_map = _commit(spark, repair.stranded_id_map(incoming, lo, hi, next_id), out_dir, "id_map", pending)
     copies = (incoming.join(id_map.select(F.col("old_event_id").alias("event_id"), "new_event_id"), "event_id")
               .withColumn("event_id", F.col("new_event_id")).select(*INCOMING_COLUMNS))
-    _commit(spark, copies, out_dir, "incoming_appended")
+    _commit(spark, copies, out_dir, "incoming_appended", pending)
     # Detail rows move to their new ids in one commit; only files holding them are rewritten.
     details = _t(spark, base_dir, "event_details")
     keys = id_map.select(F.col("old_event_id").alias("event_id"), "event_type")
     moved = repair.remap_detail_ids(details.join(keys, ["event_id", "event_type"], "left_semi"), id_map)
     rewrite_affected_files(details, table_path(out_dir, "event_details"), drop_keys=keys,
-                           on=["event_id", "event_type"], add=moved)
+                           on=["event_id", "event_type"], add=moved, pending=pending)
     advanced = id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id"))
-    _commit(spark, advanced, out_dir, "next_event_id")
+    _commit(spark, advanced, out_dir, "next_event_id", pending)
+    commit_all(spark, pending)
     return id_map
 
 

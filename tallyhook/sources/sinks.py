@@ -78,12 +78,24 @@ def _commits(spark: SparkSession, table_dir: str) -> list[_Commit]:
     return [c for c in found if c is not None]
 
 
+def commit_all(spark: SparkSession, pending: list[tuple[str, str]]) -> None:
+    """Commit versions written earlier with a ``pending`` list, all together.
+
+    Jobs that change several tables write every table's data first and only
+    then commit, so a failure before this point leaves every table as it was.
+    """
+    for table_dir, version in pending:
+        _commit(spark, table_dir, version, None)
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                  epoch: int | None = None) -> str:
+                  epoch: int | None = None, pending: list | None = None) -> str:
     """Write ``df`` as the new version of ``table_dir``; returns the version path.
 
     ``epoch`` tags the version with the stream micro-batch that produced it,
     in the same commit record, so a replayed micro-batch can be recognised.
+    With a ``pending`` list the version is written but not committed; it is
+    added to the list for :func:`commit_all`.
     """
     spark = df.sparkSession
     version = _new_version()
@@ -92,7 +104,10 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _commit(spark, table_dir, version, None, epoch)
+    if pending is not None:
+        pending.append((table_dir, version))
+    else:
+        _commit(spark, table_dir, version, None, epoch)
     return path
 
 
@@ -147,20 +162,24 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | N
     return reader.parquet(path)
 
 
-def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str]) -> str:
+def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str],
+                           pending: list | None = None) -> str:
     """Commit a version made of existing data files (listed, not copied)."""
     version = _new_version() + _MANIFEST
     fs, p = _hadoop_path(spark, f"{table_dir}/_manifests/{version}.txt")
     out = fs.create(p, False)
     out.write(bytearray("\n".join(files).encode("utf-8")))
     out.close()
-    _commit(spark, table_dir, version, None)
+    if pending is not None:
+        pending.append((table_dir, version))
+    else:
+        _commit(spark, table_dir, version, None)
     return f"{table_dir}/{version}"
 
 
 def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
                            drop_keys: DataFrame | None = None, on: list[str] | None = None,
-                           add: DataFrame | None = None) -> DataFrame:
+                           add: DataFrame | None = None, pending: list | None = None) -> DataFrame:
     """Commit ``table`` without some rows, rewriting only the files that hold them.
 
     ``add`` rows (same columns) are written alongside and committed in the
@@ -199,8 +218,8 @@ def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
         path = f"{table_dir}/{_new_version()}"
         add.select(*table.columns).write.mode("errorifexists").parquet(path)
         rewritten += spark.read.parquet(path).inputFiles()
-    write_manifest_version(spark, table_dir, kept + rewritten)
-    return read_versioned(spark, table_dir)
+    write_manifest_version(spark, table_dir, kept + rewritten, pending=pending)
+    return spark.read.schema(table.schema).parquet(*(kept + rewritten))
 
 
 # Header of the exported report, in column order: tenant, mailing id, submission date, mailing
