@@ -19,9 +19,6 @@ from tallyhook.schemas import INCOMING_COLUMNS, REQUESTS_SCHEMA
 from tallyhook.sources.sinks import committed_batches, last_epoch, read_versioned, write_batch, write_version
 from tallyhook.sources.tables import table_path
 
-OUTPUTS = ("incoming", "event_details", "rejects", "audit", "request_status")
-
-
 def read_request_stream(spark: SparkSession, landing_dir: str, glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Landed request files under ``landing_dir`` as a stream with a declared schema."""
