@@ -1,13 +1,14 @@
 """Near-duplicate documents by MinHash signatures and a multi-index Hamming join.
 
-A document's signature holds 64 MinHash values of 16 bits, kept as 16 chunks of
-four values.  Two documents whose signatures differ in at most ``r`` values must,
+A document's signature holds 96 MinHash values of 10 bits, kept as 16 chunks of
+six values.  Two documents whose signatures differ in at most ``r`` values must,
 by the pigeonhole principle, agree on some chunk up to its share of the errors:
 with ``r = 16 e + a``, on one of the first ``a + 1`` chunks up to ``e`` values or
 on a later one up to ``e - 1``.  Each document therefore looks itself up under
 every chunk with every allowed set of values masked out, and no pair within
-distance ``r`` can be missed.  ``r`` follows from the similarity asked for, so that
-a pair of exactly that similarity lies beyond it once in ten thousand times.
+distance ``r`` can be missed.  ``r`` follows from the similarity asked for: 99 in 100
+pairs of exactly that similarity lie within it.  Of the pairs beyond it nearly all
+are found too, as any one chunk is enough: fewer than one in a million is missed.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ from tallyhook.llm.text_arrays import shingle_hashes, text_slices, word_hashes
 from tallyhook.session import materialize
 from tallyhook.sources.tables import read_table
 
-CHUNKS, LANES = 16, 4
+CHUNKS, LANES, BITS = 16, 6, 10
 VALUES = CHUNKS * LANES
+SKETCH = VALUES // 32  # columns with the lowest two bits of 32 values each
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, VALUES, dtype=np.uint32)
 
 
-def distance_bound(percent: int, miss: float = 1e-4) -> int:
+def distance_bound(percent: int, miss: float) -> int:
     """The signature distance that a pair of this similarity exceeds with chance ``miss`` at most."""
     p, beyond = 1 - percent / 100, 1.0
     for r in range(VALUES):
@@ -49,8 +51,7 @@ def chunk_masks(bound: int) -> list[tuple[int, int]]:
     for chunk in range(CHUNKS):
         allowed = errors if chunk <= more else errors - 1
         for masked in combinations(range(LANES), allowed) if 0 <= allowed < LANES else ():
-            mask = sum(0xFFFF << 16 * lane for lane in range(LANES) if lane not in masked)
-            masks.append((chunk, mask - 2**64 if mask >= 2**63 else mask))
+            masks.append((chunk, sum((2**BITS - 1) << BITS * lane for lane in range(LANES) if lane not in masked)))
     return masks
 
 
@@ -62,6 +63,7 @@ def _rows_of(batch: pa.RecordBatch, n: int):
 
 def signatures(documents: DataFrame, n: int) -> DataFrame:
     """doc_id, n_shingles (distinct), set_digest and the signature of every document."""
+    names = [f"s{k}" for k in range(CHUNKS)] + [f"z{k}" for k in range(SKETCH)]
 
     def sign(batches):
         for batch in batches:
@@ -69,23 +71,25 @@ def signatures(documents: DataFrame, n: int) -> DataFrame:
             for first, end, hashes, counts in _rows_of(batch, n):
                 ends = np.cumsum(counts)
                 filled = np.flatnonzero(counts)
-                values = np.zeros((end - first, VALUES), np.uint16)
+                values = np.zeros((end - first, CHUNKS + SKETCH), np.int64)
                 if len(filled):
                     short, starts = (hashes >> np.uint64(32)).astype(np.uint32), (ends - counts)[filled]
                     for k in range(VALUES):
                         least = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], starts)
-                        values[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
-                signs.append(values.view(np.int64))
+                        value = (least * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+                        values[filled, k // LANES] |= value.astype(np.int64) << BITS * (k % LANES)
+                        values[filled, CHUNKS + k // 32] |= (value & 3).astype(np.int64) << 2 * (k % 32)
+                signs.append(values)
                 for row in range(end - first):
                     own = np.unique(hashes[ends[row] - counts[row]:ends[row]])
                     sizes.append(len(own))
                     digests.append(_digest(own))
-            signs = np.concatenate(signs) if signs else np.zeros((0, CHUNKS), np.int64)
+            signs = np.concatenate(signs) if signs else np.zeros((0, len(names)), np.int64)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(signs[:, k]) for k in range(CHUNKS)],
-                                             names=["doc_id", "n_shingles", "set_digest"] + [f"s{k}" for k in range(CHUNKS)])
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(signs[:, k]) for k in range(len(names))],
+                                             names=["doc_id", "n_shingles", "set_digest", *names])
 
-    schema = "doc_id long, n_shingles long, set_digest binary, " + ", ".join(f"s{k} long" for k in range(CHUNKS))
+    schema = "doc_id long, n_shingles long, set_digest binary, " + ", ".join(f"{x} long" for x in names)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
 
 
@@ -110,15 +114,21 @@ def shingle_sets(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _lanes_apart():
-    """In how many of the 64 values the signatures of rows ``x`` and ``y`` differ."""
-    total = F.lit(0)
-    for k in range(CHUNKS):
-        d = F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))
-        for shift in (8, 4, 2, 1):  # gathers each lane's bits in its lowest
-            d = d.bitwiseOR(F.shiftrightunsigned(d, shift))
-        total = total + F.bit_count(d.bitwiseAND(F.lit(0x0001000100010001)))
-    return total
+def _bits_apart():
+    """In how many bits the sketches of rows ``x`` and ``y`` differ."""
+    return sum(F.bit_count(F.col(f"x.z{k}").bitwiseXOR(F.col(f"y.z{k}"))) for k in range(SKETCH))
+
+
+def sketch_bound(percent: int, miss: float = 1e-6) -> int:
+    """The number of differing sketch bits that a pair of this similarity exceeds with chance ``miss`` at most."""
+    p = 1 - percent / 100
+    chances = [comb(VALUES, m) * p**m * (1 - p) ** (VALUES - m) for m in range(VALUES + 1)]
+    beyond = 1.0
+    for r in range(2 * VALUES):
+        beyond -= sum(q * comb(2 * m, r) / 4**m for m, q in enumerate(chances))
+        if beyond <= miss:
+            return r
+    return 2 * VALUES
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -134,12 +144,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     that repeat a doc_id count as one document.  A row without doc_id takes the
     component of documents with an equal set and is kept when there is none.
 
-    Work for copies stays linear: equal sets share one node; then each lookup
-    key links its documents with the smallest of them only.  Pairs are compared
-    among the rest, the keys whose documents are still in several components.
-    Every link is confirmed on the whole sets.
+    Work for copies stays linear: equal sets share one node, and each lookup key
+    compares its documents with the most central of them only, in rounds, for as
+    long as these at least halve the keys whose documents are in several
+    components.  Among the rest every pair within the signature distance is
+    compared.  Every link is confirmed on the whole sets.
     """
-    bound = distance_bound(percent)
     signed = materialize(signatures(documents, n), "signatures")
     nodes = signed.filter("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
     one_each = (signed.filter("n_shingles > 0 and doc_id is not null")
@@ -148,31 +158,38 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     one_each = materialize(one_each, "signature-nodes")
 
     keys = F.array(*(F.xxhash64(F.lit(i), F.col(f"s{chunk}").bitwiseAND(F.lit(mask)))
-                     for i, (chunk, mask) in enumerate(chunk_masks(bound))))
+                     for i, (chunk, mask) in enumerate(chunk_masks(distance_bound(percent, 0.01)))))
     looked_up = one_each.select("node", F.explode(keys).alias("key"))
-    shared = looked_up.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    found = materialize(looked_up.join(shared.select("key", "first"), "key"), "shared-keys")
+    shared = looked_up.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
+    found = materialize(looked_up.join(shared.select("key"), "key"), "shared-keys")
 
     members = found.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(shingle_sets(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                                     .join(members, "doc_id"), n), "shingle-sets")
-    stars = found.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_confirmed(stars, sets, percent), "star-links")
-    groups = materialize(connected_components(links), "star-groups")
-
-    # What is left: keys whose documents are not all in one group yet.
-    grouped = found.select("node", "key").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    rest = materialize(grouped.join(open_keys.select("key"), "key").join(one_each, "node"), "open-keys")
+    links, groups, before = None, None, None
+    while True:
+        rest = materialize(_open_keys(found, groups), "open-keys")
+        size = rest.count()
+        if before is not None and 2 * size > before:
+            break
+        before = size
+        centres = rest.join(_crowding(rest), "node").groupBy("key").agg(
+            F.max(F.struct("crowding", "node")).getField("node").alias("centre"))
+        stars = (rest.join(centres, "key").filter("node <> centre")
+                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+        more = materialize(_confirmed(stars, sets, percent), "star-links")
+        links = more if links is None else links.union(more)
+        groups = materialize(connected_components(links), "star-groups")
+
+    # What is left is compared pair by pair.
+    rest = rest.join(one_each.select("node", "n_shingles", *(f"z{k}" for k in range(SKETCH))), "node")
     x, y = rest.alias("x"), rest.alias("y")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                     & (F.col("x.component") != F.col("y.component"))
                     & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                    & (_lanes_apart() <= bound))
+                    & (_bits_apart() <= sketch_bound(percent)))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = links.union(_confirmed(pairs, sets, percent))
-    groups = connected_components(links)
+    groups = connected_components(links.union(_confirmed(pairs, sets, percent)))
 
     component = nodes.join(groups, "node", "left").select("set_digest", F.coalesce("component", "node").alias("found"))
     return (signed.select("doc_id", "n_shingles", "set_digest").join(component, "set_digest", "left")
@@ -180,6 +197,25 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
+def _open_keys(found: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The lookup keys whose documents are in more than one component, with those components."""
+    if groups is None:
+        return found.withColumn("component", F.col("node"))
+    grouped = found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    return grouped.join(several.select("key"), "key")
+
+
+def _crowding(rest: DataFrame) -> DataFrame:
+    """How many documents each document meets over all its keys.
+
+    The text that others were copied from meets most, as its values are the ones
+    that the copies share.
+    """
+    sizes = rest.groupBy("key").agg(F.count("*").alias("met"))
+    return rest.join(sizes, "key").groupBy("node").agg(F.sum("met").alias("crowding"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets overlap enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
