@@ -11,7 +11,7 @@ def loose_uint(text: Column) -> Column:
 
     Anything else, including values beyond BIGINT, gives null.
     """
-    as_long = F.when(text.rlike("^[0-9]+$"), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    as_long = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,0)").try_cast("bigint"))
     return (F.when(text == F.lit("true"), F.lit(1).cast("bigint"))
             .when(text == F.lit("false"), F.lit(0).cast("bigint"))
             .otherwise(as_long))
@@ -19,7 +19,7 @@ def loose_uint(text: Column) -> Column:
 
 def reads_as_zero(text: Column) -> Column:
     """True when number text reads as the number zero ('0', '00', '0.0')."""
-    return F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?[0-9]+)?\s*\z"), F.lit(False))
 
 
 def pct_half_up(numerator: str | Column, denominator: str | Column) -> Column:

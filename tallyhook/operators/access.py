@@ -33,11 +33,16 @@ def resolve_user_groups(users: DataFrame, groups: DataFrame) -> DataFrame:
     return from_dns.unionByName(from_ids).filter(F.col("group_name").isNotNull()).distinct()
 
 
+def _trimmed(name: str):
+    """Text without white space around it."""
+    return F.regexp_replace(name, r"^\s+|\s+\z", "")
+
+
 def permission_items(permissions: DataFrame) -> DataFrame:
     """(instance, group_name): one row per trimmed item of each permissions list."""
-    return permissions.select(F.trim("instance").alias("instance"),
+    return permissions.select(_trimmed("instance").alias("instance"),
                               F.explode(F.split("groups", ",")).alias("item")).select(
-        "instance", F.trim("item").alias("group_name"))
+        "instance", _trimmed("item").alias("group_name"))
 
 
 def visible_instances(user_groups: DataFrame, permissions: DataFrame) -> DataFrame:

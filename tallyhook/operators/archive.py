@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhook.operators.dimensions import resolve_or_create
 from tallyhook.operators.summary import countable_filter, summarize_rows
 from tallyhook.functions.names import name_key
-from tallyhook.session import broadcast_if_small, materialize
+from tallyhook.session import materialize
 from tallyhook.schemas import ARCHIVE_COLUMNS, INCOMING_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -31,9 +31,8 @@ def classify_results(legacy: DataFrame) -> DataFrame:
 
 def archived_events(archive: DataFrame, messages: DataFrame, instances: DataFrame) -> DataFrame:
     """Archive rows joined back to their message and tenant (inner joins)."""
-    m = broadcast_if_small(messages.select(F.col("id").alias("_mid"), "instance_id", "mailing_id", "category"))
-    i = broadcast_if_small(instances.select(F.col("id").alias("_iid"), F.col("name").alias("instance"),
-                                            "install_class", "servername"))
+    m = messages.select(F.col("id").alias("_mid"), "instance_id", "mailing_id", "category")
+    i = instances.select(F.col("id").alias("_iid"), F.col("name").alias("instance"), "install_class", "servername")
     j = (archive.join(m, archive["message_id"] == m["_mid"], "inner")
          .join(i, F.col("instance_id") == i["_iid"], "inner"))
     return j.select("event_id", "email", "category", "event_type", "mailing_id", "job_id",
@@ -96,7 +95,7 @@ def affected_messages(archive: DataFrame, messages: DataFrame, instances: DataFr
     since_ts = F.lit(since).cast("timestamp_ntz")
     # Distinct message ids of recent activity: at most one row per message,
     # reduced map-side before the shuffle, so it can be broadcast when small.
-    recent = broadcast_if_small(
+    recent = (
         archive.filter((F.col("dt_created") > since_ts) & (F.col("queue_id") != 0))
         .select(F.col("message_id").alias("_rm")).distinct())
     m = messages.filter(F.col("mailing_id") != 0)
@@ -126,7 +125,7 @@ def rebuild_summary(stored: DataFrame, archive: DataFrame, messages: DataFrame,
     The fresh buckets replace stored buckets with the same key; all other
     stored buckets are kept as they were, even if stale.
     """
-    hit = broadcast_if_small(affected_messages(archive, messages, instances, since).select(
+    hit = (affected_messages(archive, messages, instances, since).select(
         F.col("message_id").alias("_hm")))
     # A semi join against the (broadcast) affected messages: a hot message's
     # archive rows stay where they are instead of meeting in one partition.

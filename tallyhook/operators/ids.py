@@ -17,10 +17,6 @@ from pyspark.sql.window import Window
 
 from tallyhook.session import materialize
 
-# Inputs proven (by a count) to hold at most this many rows are numbered in
-# one ordered window instead of a range shuffle.
-SMALL_INPUT_ROWS = 100_000
-
 
 def max_id(*columns: tuple[DataFrame, str]) -> int:
     """Greatest id over the given (table, column) pairs; 0 when all are empty."""
@@ -49,13 +45,6 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     base = F.lit(start) if not isinstance(start, Column) else start
     if stage_input:
         df = materialize(df, "ids-input")
-        rows = df.count()
-        if rows == 0:
-            # Nothing to number (common for dimension upserts).
-            return df.withColumn(id_col, F.lit(None).cast("bigint"))
-        if rows <= SMALL_INPUT_ROWS:
-            # A counted, bounded input: one ordered window is cheaper than a range shuffle.
-            return df.withColumn(id_col, (base + F.row_number().over(Window.orderBy(*order_cols))).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id().cast("long")

@@ -28,8 +28,9 @@ DETAIL_TEXT_KEYS = {"smtp_id": "smtp-id", "reason": "reason", "response": "respo
 # Largest epoch second a microsecond timestamp can hold.
 MAX_EPOCH_SECONDS = 9223372036854
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-_OPENERS = r'^(?:\[|\{' + _STRING + r':)*'
+# Possessive, so that the matcher's stack doesn't grow with the text.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_OPENERS = r'^(?:\[|\{' + _STRING + r':)*+'
 
 
 def allowed_keys(event_type: Column, extra_keys: tuple[str, ...] = ()) -> Column:

@@ -165,7 +165,7 @@ def export_report_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = export_report_csv(mailing_report_job(spark, base_dir), path)
     if rows.limit(1).count() == 0:
         return rows
-    return spark.read.option("header", True).csv(path)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 _CSV_COUNTS = ", ".join(
     f'CAST({t} AS VARCHAR) AS "{h}"' for t, h in zip(REPORT_EVENTS, (

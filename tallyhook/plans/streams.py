@@ -14,7 +14,7 @@ from tallyhook.plans import summaries
 from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_SCHEMA
 from tallyhook.session import apply_job_settings, work_dir
 from tallyhook.sources.sinks import read_versioned, write_version
-from tallyhook.sources.tables import read_table
+from tallyhook.sources.tables import read_table, stream_files
 from tallyhook.streaming import ingest_stream as ist
 from tallyhook.streaming import summary_stream as sst
 
@@ -29,7 +29,7 @@ def stream_ingest_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     base = max_id((_t(spark, base_dir, "incoming"), "event_id"), (_t(spark, base_dir, "archive"), "event_id"),
                   (_t(spark, base_dir, "legacy_events"), "id"))
     out = work_dir(spark, "stream-ingest")
-    q = ist.start_ingest_stream(ist.read_request_stream(spark, base_dir, "requests.parquet"), out,
+    q = ist.start_ingest_stream(ist.read_request_stream(spark, *stream_files(spark, base_dir, "requests")), out,
                                 f"{out}/_checkpoint", base)
     q.awaitTermination()
     return ist.stored_events(spark, out).select(*INCOMING_COLUMNS)
@@ -41,7 +41,7 @@ def stream_ingest_and_summarize_job(spark: SparkSession, base_dir: str) -> DataF
     out = work_dir(spark, "stream-ingest-summary")
     summary_dir = f"{out}/summary"
     sst.seed_summary(spark, summary_dir, _t(spark, base_dir, "summary"))
-    q = ist.start_ingest_stream(ist.read_request_stream(spark, base_dir, "requests.parquet"), out,
+    q = ist.start_ingest_stream(ist.read_request_stream(spark, *stream_files(spark, base_dir, "requests")), out,
                                 f"{out}/_checkpoint", base, summary_dir=summary_dir)
     q.awaitTermination()
     return sst.summary_state(spark, summary_dir)
@@ -52,7 +52,7 @@ def stream_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-summary")
     summary_dir = f"{out}/summary"
     sst.seed_summary(spark, summary_dir, _t(spark, base_dir, "summary"))
-    q = sst.start_summary_stream(sst.read_event_stream(spark, base_dir, "incoming.parquet"), summary_dir,
+    q = sst.start_summary_stream(sst.read_event_stream(spark, *stream_files(spark, base_dir, "incoming")), summary_dir,
                                  f"{out}/_checkpoint")
     q.awaitTermination()
     return sst.summary_state(spark, summary_dir)
@@ -76,7 +76,7 @@ def run_cutover(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
         read_versioned(spark, summary_dir)
     except FileNotFoundError:
         sst.cutover_backfill(_t(spark, base_dir, "incoming"), summary_dir, fixed)
-    q = sst.start_summary_stream(sst.read_event_stream(spark, base_dir, "incoming.parquet", after_id=fixed),
+    q = sst.start_summary_stream(sst.read_event_stream(spark, *stream_files(spark, base_dir, "incoming"), after_id=fixed),
                                  summary_dir, f"{out_dir}/_checkpoint")
     q.awaitTermination()
     return sst.summary_state(spark, summary_dir)
@@ -92,7 +92,7 @@ def live_summary_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     apply_job_settings(spark)
     out = work_dir(spark, "live-view")
     view_dir = f"{out}/view"
-    q = sst.start_live_view(sst.read_event_stream(spark, base_dir, "incoming.parquet"), view_dir,
+    q = sst.start_live_view(sst.read_event_stream(spark, *stream_files(spark, base_dir, "incoming")), view_dir,
                             f"{out}/_checkpoint")
     q.awaitTermination()
     try:

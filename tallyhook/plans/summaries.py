@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhook.operators import archive as arc
 from tallyhook.operators import summary as summ
-from tallyhook.session import apply_job_settings
+from tallyhook.session import apply_job_settings, work_dir
+from tallyhook.sources.sinks import read_versioned, write_version
 from tallyhook.sources.tables import read_table, scan_event_table
 
 BACKFILL_MAX_ID = 2000001500
@@ -40,8 +41,11 @@ def merge_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summ.backfill_summary(_t(spark, base_dir, "summary"), _t(spark, base_dir, "legacy_events"),
-                                 BACKFILL_MAX_ID)
+    filled = summ.backfill_summary(_t(spark, base_dir, "summary"), _t(spark, base_dir, "legacy_events"),
+                                   BACKFILL_MAX_ID)
+    table = f"{work_dir(spark, 'backfill')}/summary"
+    write_version(filled, table)
+    return read_versioned(spark, table)
 
 
 def archived_view(spark: SparkSession, base_dir: str) -> DataFrame:

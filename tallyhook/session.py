@@ -95,22 +95,3 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
-
-
-# Largest lookup table (in rows) joined by broadcast; beyond it a shuffle join
-# is used and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Hint ``df`` for broadcast when a count proves it holds at most ``max_rows`` rows.
-
-    The count runs on the (small) lookup side only.  Broadcasting it keeps a
-    hot key of the large side (one tenant or mailing with a third of all
-    events) from landing in a single shuffle partition.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -44,7 +44,7 @@ def request_kind() -> Column:
 
 
 def _json_parses() -> list[Column]:
-    """The three parses of a JSON body: value texts, value kinds and element texts.
+    """The parses of a JSON body: value texts, value kinds, and the body inside an array and an object.
 
     Parsing as ``array<map<...>>`` nulls the whole body when any element is
     not an object, which is exactly when the request is unusable.
@@ -54,14 +54,18 @@ def _json_parses() -> list[Column]:
     return [
         F.when(is_json, F.from_json(body, "array<map<string,string>>", JSON_OPTIONS)).alias("_jt"),
         F.when(is_json, F.from_json(body, "array<map<string,variant>>", JSON_OPTIONS)).alias("_jv"),
-        F.when(is_json, F.from_json(body, "array<string>", JSON_OPTIONS)).alias("_jr"),
+        F.when(is_json, F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", JSON_OPTIONS)).alias("_ja"),
+        F.when(is_json, F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "map<string,string>", JSON_OPTIONS)).alias("_jm"),
     ]
 
 
 def _json_events() -> Column:
     """Array of raw event structs of a JSON body; null when the body is not usable."""
-    texts, kinds, raws = F.col("_jt"), F.col("_jv"), F.col("_jr")
-    usable = (texts.isNotNull() & (F.size(texts) > 0)
+    texts, kinds, raws = F.col("_jt"), F.col("_jv"), F.try_element_at("_ja", F.lit(1))
+    # The parser stops after the first value.  Inside an array and inside an object
+    # the body must be exactly one value, whatever bracket may follow it.
+    alone = F.coalesce((F.size("_ja") == 1) & (F.size("_jm") == 1), F.lit(False))
+    usable = (texts.isNotNull() & (F.size(texts) > 0) & alone
               & ~F.exists(texts, lambda m: m.isNull()))
     events = F.transform(texts, lambda m, i: F.struct(
         i.alias("pos"),

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,16 +209,17 @@ def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
         def remove(df):
             return df.join(keys, on, "left_anti").select(*table.columns)
     hit = {r[0] for r in doomed.select("_file").distinct().collect()}
-    kept = [f for f in files if f not in hit]
+    # The scan gives file names as encoded URIs; readers take plain paths.
+    kept = [unquote(f) for f in files if f not in hit]
     rewritten: list[str] = []
     if hit:
         path = f"{table_dir}/{_new_version()}"
-        remove(spark.read.schema(table.schema).parquet(*sorted(hit))).write.mode("errorifexists").parquet(path)
-        rewritten = spark.read.parquet(path).inputFiles()
+        remove(spark.read.schema(table.schema).parquet(*sorted(map(unquote, hit)))).write.mode("errorifexists").parquet(path)
+        rewritten = list(map(unquote, spark.read.parquet(path).inputFiles()))
     if add is not None:
         path = f"{table_dir}/{_new_version()}"
         add.select(*table.columns).write.mode("errorifexists").parquet(path)
-        rewritten += spark.read.parquet(path).inputFiles()
+        rewritten += map(unquote, spark.read.parquet(path).inputFiles())
     write_manifest_version(spark, table_dir, kept + rewritten, pending=pending)
     return spark.read.schema(table.schema).parquet(*(kept + rewritten))
 
@@ -259,5 +261,5 @@ def export_report_csv(report: DataFrame, path: str, labels: dict | None = None)
     out = rows.orderBy("row_pos").drop("row_pos")
     if out.limit(1).count() == 0:
         return out
-    out.coalesce(1).write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    out.coalesce(1).write.mode("errorifexists").option("header", True).option("emptyValue", "").option("escape", '"').csv(path)
     return out

@@ -23,6 +23,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream table ``name`` from.
+
+    A table of several files is a folder, streamed whole; a single file is
+    streamed from the folder around it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(base_dir, name), None
+    return base_dir, f"{name}.parquet"
+
+
 def scan_event_table(events: DataFrame, after_id: int = 0, id_col: str = "event_id") -> DataFrame:
     """Stored events with an id above ``after_id`` (the whole table for 0).
 
