@@ -170,7 +170,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     while True:
         rest = materialize(_open_keys(found, groups), "open-keys")
         size = rest.count()
-        if before is not None and 2 * size > before:
+        if before is not None and (not size or 2 * size > before):
             break
         before = size
         centres = rest.join(_crowding(rest), "node").groupBy("key").agg(

@@ -132,7 +132,10 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
         if random.random() < 0.5 and tag in ("nav", "aside", "footer", "header"):
             labels.extend([False] * (n := int(random.integers(1, 8))))
             return f"<{tag}{names}><ul>" + "".join(f"<li><a href=#>{word()}</a></li>" for _ in range(n)) + f"</ul></{tag}>"
-        if random.random() < 0.3:
+        if random.random() < 0.3:  # a menu without a list
+            labels.append(False)
+            return f"<{tag}{names}>" + " ".join(f"<a href=#>{word()}</a>" for _ in range(random.integers(1, 7))) + f"</{tag}>"
+        if random.random() < 0.4:
             labels.append(False)
             return f"<{tag}{names}>{prose(25)}</{tag}>"
         return f"<{tag}{names}>" + "".join(block(pick(["p", "p", "h3", "div", "li"]), 40, False) for _ in range(random.integers(1, 5))) + f"</{tag}>"
