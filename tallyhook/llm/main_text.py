@@ -78,7 +78,7 @@ class BlockLabeller:
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 6, batch: int = 32, rate: float = 0.01) -> "BlockLabeller":
         """Adam on the logistic loss of every block."""
         means, squares = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        step = 0
+        step, steps = 0, rounds * -(-len(pages) // batch)
         random = np.random.default_rng(5)
         for _ in range(rounds):
             order = random.permutation(len(pages))
@@ -96,10 +96,11 @@ class BlockLabeller:
                 grads |= self._back(x, slope[:, :, :h], trace, "f")
                 grads |= self._back(turned, _reversed(slope[:, :, h:], lengths), back_trace, "b")
                 step += 1
+                speed = rate * (1 - step / steps) + 1e-4
                 for k, grad in grads.items():
                     means[k] += 0.1 * (grad - means[k])
                     squares[k] += 0.01 * (grad**2 - squares[k])
-                    self.weights[k] -= (rate * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+                    self.weights[k] -= (speed * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
         return self
 
     def main_blocks(self, pages: list[np.ndarray]) -> list[np.ndarray]:
@@ -123,7 +124,7 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, lengths
 
 
-def train_labeller(pages: int = 1500, seed: int = 11) -> BlockLabeller:
+def train_labeller(pages: int = 2500, seed: int = 11) -> BlockLabeller:
     """Train on ``pages`` invented pages."""
     random, features, examples = np.random.default_rng(seed), Features(), []
     for _ in range(pages):

@@ -117,7 +117,8 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
     pick = lambda options: options[random.integers(len(options))]
     syllables = "an the er in on re st ou le de que ion und ich der la os ar mi to".split()
     word = lambda: "".join(pick(syllables) for _ in range(random.integers(1, 4)))
-    prose = lambda most: " ".join(word() for _ in range(random.integers(1, most))).capitalize() + pick([".", ".", ""])
+    between = lambda: pick([" "] * 12 + [" | ", "!! ", "### "])  # pages hold junk too
+    prose = lambda most: between().join(word() for _ in range(random.integers(1, most))).capitalize() + pick([".", ".", ""])
     labels: list[bool] = []
 
     def block(tag: str, most: int, main: bool) -> str:
@@ -149,4 +150,6 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
         body.append(block(pick(["p"] * 9 + ["h2", "h3", "li", "blockquote", "pre", "td", "figcaption", "dd"]), pick([4, 30, 120]), True))
     after = "".join(other(pick(["section", "aside", "footer", "footer", "div", "nav"])) for _ in range(random.integers(0, 5)))
     inner = f"{before}<{tag}{names}>{''.join(body)}</{tag}>{after}"
+    if random.random() < 0.25:  # a page without the outer elements
+        return inner, labels
     return f"<html><body>{inner if random.random() < 0.7 else f'<div class=wrapper>{inner}</div>'}</body></html>", labels

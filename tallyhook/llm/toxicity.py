@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhook.sources.tables import read_table
 
-LETTERS, SPAN, DECAY, WIDTH, WORST, THRESHOLD = 40, 8, 0.6, 24, 3, 0.3
+LETTERS, SPAN, DECAY, WIDTH, WORST, THRESHOLD = 41, 8, 0.6, 24, 3, 0.3
 TRIPLES = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _NORMS = np.sqrt([max(1e-9, sum(DECAY ** (2 * k) * max(0, n - k) for _, k in TRIPLES)) for n in range(WIDTH + 1)])
 #: Digits and signs that stand for letters.
@@ -32,18 +32,19 @@ _OTHER = re.compile(r"[^\w\n]+|[\d_]+")
 
 
 def letter_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's letters as small numbers; a long word takes several overlapping rows.
+    """Each word's letters, and a mark at both ends, as small numbers; a long word takes several overlapping rows.
 
     Returns the rows and the word of each.  Characters other than letters are left out.
     """
     plain = _OTHER.sub("", "\n".join(words).lower().translate(LOOKALIKES)).split("\n")
+    plain = [f"^{w}^" for w in plain]
     of = np.arange(len(words))
     if any(len(w) > WIDTH for w in plain):
         parts = [(i, w[k:k + WIDTH]) for i, w in enumerate(plain) for k in range(0, max(1, len(w) - WIDTH // 2), WIDTH // 2)]
         of, plain = np.array([i for i, _ in parts]), [w for _, w in parts]
     points = np.array(plain, f"U{WIDTH}").view(np.uint32).reshape(len(plain), WIDTH).astype(np.int64)
     latin = (points >= 97) & (points <= 122)
-    return np.where(latin, points - 96, np.where(points == 0, 0, 27 + points % 13)), of
+    return np.select([latin, points == ord("^"), points > 0], [points - 96, 40, 27 + points % 13]), of
 
 
 def kernel_sums(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
