@@ -154,7 +154,7 @@ def full_recount_rows(incoming: DataFrame, archived: DataFrame) -> DataFrame:
 
     ``archived`` is the flattened archive (archive joined to its dimensions).
     """
-    cols = ["event_id", "mailing_id", "instance", "install_class", "category", "event_type",
+    cols = ["event_id", "email", "mailing_id", "instance", "install_class", "category", "event_type",
             "queue_id", "is_test", "dt_created"]
     live = incoming.select(*cols)
     old = archived.select(*cols).join(incoming.select("event_id"), "event_id", "left_anti")
