@@ -199,7 +199,7 @@ def _stage_typed(x: Column) -> Column:
 _TYPED_NAMES = ("mailing_id_n", "job_id_n", "queue_id_n", "is_test_b", "dt_created", "attempt_n", "bad_number")
 
 
-def _stage_disposition(x: Column, keep_payload: bool = True) -> Column:
+def _stage_disposition(x: Column, keep_payload: bool = True, extra_keys: tuple[str, ...] = ()) -> Column:
     valid = x["valid"]
     unattributed = x["instance"].isin("", "0") & x["install_class"].isin("", "0")
     non_bulk = reads_as_zero(x["mailing_id"])
@@ -211,16 +211,18 @@ def _stage_disposition(x: Column, keep_payload: bool = True) -> Column:
               .when(non_bulk, F.lit("non_bulk")).when(bad, F.lit("bad_number")))
     carried = _PAYLOAD_FIELDS if keep_payload else tuple(
         f for f in _PAYLOAD_FIELDS if f not in ("text", "strs", "decoded"))
+    custom = [F.nullif(F.element_at(x["decoded"], F.lit(k)), F.lit("")).alias(k) for k in extra_keys]
     return F.struct(*_carry(x, carried + _FIELD_NAMES + _TYPED_NAMES),
                     unattributed.alias("unattributed"), non_bulk.alias("non_bulk"),
-                    disposition.alias("disposition0"), reason.alias("reason0"))
+                    disposition.alias("disposition0"), reason.alias("reason0"),
+                    *([F.struct(*custom).alias("custom")] if custom else []))
 
 
 def _clean_array(events: Column, extra_keys: tuple[str, ...], keep_payload: bool = True) -> Column:
     staged = F.transform(events, lambda e: _stage_payload(e, extra_keys))
     staged = F.transform(staged, _stage_fields)
     staged = F.transform(staged, _stage_typed)
-    return F.transform(staged, lambda x: _stage_disposition(x, keep_payload))
+    return F.transform(staged, lambda x: _stage_disposition(x, keep_payload, extra_keys))
 
 
 def cleaned_requests(requests: DataFrame, extra_keys: tuple[str, ...] = (),
@@ -333,14 +335,17 @@ def event_dispositions(cleaned: DataFrame) -> DataFrame:
 
 
 def accepted_events(cleaned: DataFrame) -> DataFrame:
-    """Accepted events in stored-event shape (no id yet), with their detail fields."""
+    """Accepted events in stored-event shape (no id yet), with their detail fields and custom arguments.
+
+    A custom argument that is absent or empty is null.
+    """
     acc = cleaned.filter(F.col("disposition") == "accepted")
     return acc.select(
         "request_id", "pos", "email", "category", "event_type",
         F.col("mailing_id_n").alias("mailing_id"), F.col("job_id_n").alias("job_id"),
         F.col("queue_id_n").alias("queue_id"), "instance", "install_class", "servername",
         "dt_created", F.col("received_at").alias("dt_received"), F.col("is_test_b").alias("is_test"),
-        *detail_columns())
+        *detail_columns(), *(["custom.*"] if "custom" in cleaned.columns else []))
 
 
 def detail_columns() -> list[Column]:

@@ -16,7 +16,7 @@ from tallyhook.operators.ids import assign_consecutive_ids, max_id
 from tallyhook.schemas import DETAIL_COLUMNS, INCOMING_COLUMNS
 from tallyhook.session import apply_job_settings, materialize, spread, work_dir
 from tallyhook.sources import requests as src
-from tallyhook.sources.sinks import read_versioned, write_version
+from tallyhook.sources.sinks import commit_all, read_versioned, write_version
 from tallyhook.sources.tables import read_table
 
 
@@ -52,17 +52,23 @@ def ingest_outputs(requests: DataFrame, start: int = 0, extra_keys: tuple[str, .
 
 def ingest_requests(requests: DataFrame, out_dir: str, start: int = 0,
                     extra_keys: tuple[str, ...] = ()) -> dict[str, str]:
-    """Run the batch ingest and commit every output under ``out_dir``; returns their paths."""
+    """Run the batch ingest and commit every output under ``out_dir``; returns their paths.
+
+    All outputs are written first and committed together.  ``extra_keys`` are
+    custom webhook arguments, stored with each event as columns of their own.
+    """
     from tallyhook.sources.tables import table_path
 
     out = ingest_outputs(requests, start, extra_keys)
-    paths = {}
-    paths["incoming"] = write_version(out["events"].select(*INCOMING_COLUMNS), table_path(out_dir, "incoming"))
+    paths, pending = {}, []
+    paths["incoming"] = write_version(out["events"].select(*INCOMING_COLUMNS, *extra_keys), table_path(out_dir, "incoming"),
+                                      pending=pending)
     paths["event_details"] = write_version(out["details"], table_path(out_dir, "event_details"),
-                                           partition_by=["detail_table"])
-    paths["rejects"] = write_version(out["rejects"], table_path(out_dir, "rejects"))
-    paths["audit"] = write_version(out["audit"], table_path(out_dir, "audit"))
-    paths["statuses"] = write_version(out["statuses"], table_path(out_dir, "request_status"))
+                                           partition_by=["detail_table"], pending=pending)
+    paths["rejects"] = write_version(out["rejects"], table_path(out_dir, "rejects"), pending=pending)
+    paths["audit"] = write_version(out["audit"], table_path(out_dir, "audit"), pending=pending)
+    paths["statuses"] = write_version(out["statuses"], table_path(out_dir, "request_status"), pending=pending)
+    commit_all(requests.sparkSession, pending)
     return paths
 
 
