@@ -131,5 +131,6 @@ def rebuild_summary(stored: DataFrame, archive: DataFrame, messages: DataFrame,
     # archive rows stay where they are instead of meeting in one partition.
     rows = archive.join(hit, archive["message_id"] == hit["_hm"], "left_semi")
     flat = archived_events(rows, messages, instances).filter(countable_filter())
-    fresh = summarize_rows(flat)
+    # Written once: it is small, and both its keys and its rows are needed.
+    fresh = materialize(summarize_rows(flat), "fresh-buckets")
     return replace_buckets(stored, fresh)
