@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs are chosen by a bound on wrongly rejected texts.
 
-Each rule rejects texts with too high a rate of something: symbols, repeated lines,
-repeated words, capitals.  Labelled texts decide how high.  For every language and
-rule the lowest cutoff is taken at which an exact binomial test shows that fewer than
-the allowed share of good texts lie above it; the test's error is shared among all
-languages, rules and cutoffs tried.  Without enough good labelled texts a language
-has no cutoff, and the rule rejects nothing there.
+Each rule looks at a rate of something: symbols, repeated lines, repeated words,
+capitals.  The highest weighted rate of a text is its severity, and labelled texts
+decide how high that may be.  For every language, cutoffs are tried from the loosest
+one down, as long as an exact binomial test shows that fewer than the allowed share of
+good texts lie above.  In this fixed order the first failure ends the search, so that
+only the languages share the test's error, not the cutoffs.  Languages with too few
+good labelled texts for any cutoff take that of all languages together.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 STEPS = 20
+#: Each rule's part, whole and weight: a fifth of symbols is as bad as nothing but capitals or copies.
+RULES = (("n_symbols", "word_chars", 5), ("n_dup_lines", "n_lines", 1), ("n_repeat_words", "n_words", 1), ("n_capitals", "word_chars", 1))
 
 
 def _without(text: str, letters: str) -> Column:
@@ -56,12 +59,14 @@ def text_measures(documents: DataFrame) -> DataFrame:
                           repeated.cast("long").alias("n_repeat_words"))
 
 
-def _steps() -> Column:
-    """Each rule's rate of a text in steps of 1 / ``STEPS``, as an array of rule and step."""
-    rates = {"symbols": ("n_symbols", "word_chars"), "lines": ("n_dup_lines", "n_lines"),
-             "words": ("n_repeat_words", "n_words"), "capitals": ("n_capitals", "word_chars")}
-    step = lambda part, whole: F.when(F.col(whole) > 0, F.least(F.floor(STEPS * F.col(part) / F.col(whole)), F.lit(STEPS))).otherwise(0)
-    return F.array(*(F.struct(F.lit(rule).alias("rule"), step(*rate).cast("int").alias("step")) for rule, rate in rates.items()))
+def _base_failed() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def severity() -> Column:
+    """A text's highest weighted rate in steps of 1 / ``STEPS``, from 0 to ``STEPS``."""
+    step = lambda part, whole, weight: F.when(F.col(whole) > 0, F.floor(STEPS * weight * F.col(part) / F.col(whole))).otherwise(0)
+    return F.least(F.greatest(*(step(*rule) for rule in RULES)), F.lit(STEPS)).cast("int")
 
 
 def at_most(x: Column, n: Column, p: float) -> Column:
@@ -78,22 +83,23 @@ def at_most(x: Column, n: Column, p: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1).cast("long"), F.greatest(x, F.lit(1))), start, lower)["total"]
 
 
-def rule_cutoffs(measures: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
-    """lang, rule and the lowest safe ``cutoff``: texts in a higher step are rejected.
+def severity_cutoffs(measures: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
+    """lang, enough and the lowest safe ``cutoff`` (null: none): texts of a higher severity are rejected.
 
-    With a chance of at least ``1 - error``, no language loses more than a share of
-    ``allowed`` of its good texts to all rules together.
+    The row without lang is for all languages together, and ``enough`` tells whether a
+    language has the labels to be judged alone.  With a chance of at least ``1 - error``,
+    neither such a language nor all together lose more than a share of ``allowed`` of
+    their good texts to the cutoffs, beside those that fail anyway (base_failed).
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    steps = measures.join(good, "doc_id").select("lang", F.inline(_steps()))
-    seen = steps.groupBy("lang", "rule").agg(*(F.count_if(F.col("step") > s).alias(f"above{s}") for s in range(STEPS)),
-                                            F.count("*").alias("n"))
-    strata = seen.agg(F.greatest(F.count("*"), F.lit(1)).alias("tests"))  # one row
-    above = F.posexplode(F.array(*(f"above{s}" for s in range(STEPS)))).alias("cutoff", "above")
-    tried = seen.select("lang", "rule", "n", above).join(F.broadcast(strata))
-    share = allowed / 4
-    safe = F.when(F.col("above") < F.col("n") * share, at_most(F.col("above"), F.col("n"), share)).otherwise(1.0)
-    return tried.filter(safe <= error / (F.col("tests") * STEPS)).groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff"))
+    judged = measures.join(good, "doc_id").select(
+        F.explode(F.array("lang", F.lit(None))).alias("lang"), F.when(_base_failed(), 0).otherwise(severity()).alias("severity"))
+    seen = judged.groupBy("lang").agg(F.array(*(F.count_if(F.col("severity") > s) for s in range(STEPS))).alias("above"), F.count("*").alias("n"))
+    level = seen.agg((error / F.greatest(F.count("*"), F.lit(1))).alias("level"))  # one row
+    tried = seen.select("lang", "n", F.posexplode("above").alias("cutoff", "above")).join(F.broadcast(level))
+    safe = F.when(F.col("above") < F.col("n") * allowed, at_most(F.col("above"), F.col("n"), allowed)).otherwise(1.0)
+    return tried.groupBy("lang").agg(F.min(F.when(safe <= F.col("level"), F.col("cutoff"))).alias("cutoff"),
+                                     F.max(F.pow(F.lit(1 - allowed), "n") <= F.col("level")).alias("enough"))
 
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -102,18 +108,17 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, allowed: float
     ``documents`` has doc_id, lang and text, ``labels`` doc_id and quality (1 is
     good); other columns are ignored.  Returns the measures of ``text_measures``,
     base_failed (under 50 words, or over half of them in repeated runs) and kept:
-    not base_failed and under every cutoff of its language.
+    not base_failed and no more severe than the cutoff of its language.
 
     Null and empty texts have no words and fail.  Null languages are one language.
     Repeated rows are judged alike; a repeated label counts once.
     """
     measures = materialize(text_measures(documents), "measures")
-    cutoffs = rule_cutoffs(measures, labels, allowed, error).groupBy("lang").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    over = F.exists(_steps(), lambda r: F.coalesce(r["step"] > F.col("cutoffs")[r["rule"]], F.lit(False)))
-    return (measures.join(cutoffs, "lang", "left").withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & ~over).drop("cutoffs"))
+    cutoffs = materialize(severity_cutoffs(measures, labels, allowed, error), "cutoffs")
+    own, pooled = cutoffs.filter("lang is not null and enough"), cutoffs.filter("lang is null").agg(F.max("cutoff").alias("pooled"))
+    cutoff = F.when(F.col("enough"), F.col("cutoff")).otherwise(F.col("pooled"))
+    return (measures.join(F.broadcast(own), "lang", "left").join(F.broadcast(pooled)).withColumn("base_failed", _base_failed())
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(severity() > cutoff, F.lit(False))).drop("cutoff", "enough", "pooled"))
 
 
 def quality_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:

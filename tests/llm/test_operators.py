@@ -125,6 +125,17 @@ def test_quality_measures_and_cutoffs(spark, docs, rows):
         assert r.base_failed == (len(words) < 50 or 2 * len(again) > len(words)) and r.kept == (not r.base_failed)
 
 
+def test_few_labels_suffice_for_cutoffs(spark):
+    rng = random.Random(8)
+    junk = lambda: " ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(prose(rng, 80).split()))
+    texts = [("en", prose(rng, 80)) for _ in range(240)] + [("de", prose(rng, 80)) for _ in range(20)]
+    bad = [(lang, junk()) for lang in ("en", "de", "fr", None)]  # en alone has enough labels, fr and null have none
+    docs = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(texts + bad)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(len(texts))], "doc_id long, quality int")
+    judged = quality_rules.apply_quality_rules(docs, labels).collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(len(texts))) and not any(r.base_failed for r in judged)
+
+
 def test_binomial_bound(spark):
     from pyspark.sql import functions as F
     cases = [(0, 400), (3, 900), (12, 3000)]
