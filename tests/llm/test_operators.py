@@ -238,6 +238,25 @@ def test_search_matches_brute_force(spark, rows):
         assert got[i] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5])
 
 
+def test_search_answers_every_query_and_keeps_integer_ids(spark):
+    texts = spark.createDataFrame([(2**60 + 1, "red apple"), (2**60 + 2, "green pear"), (None, "blue plum")], "id long, text string")
+    queries = spark.createDataFrame([(7, "apple"), (7, "pear"), (7, "pear"), (None, "plum")], "id long, text string")
+    got = [(r.query_id, r["rank"], r.id) for r in text_search.search(texts, queries).collect()]
+    assert sorted(got, key=str) == sorted([(7, 1, 2**60 + 1), (7, 1, 2**60 + 2), (None, 1, None)], key=str)
+
+
+def test_search_job_asks_with_documents(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(text_search, "SHARD", 60)
+    monkeypatch.setattr(text_search, "QUERIES", 4)
+    ids = {r.doc_id for r in spark.read.parquet(f"{sf0001}/documents.parquet").filter("text rlike '[a-z]'").collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # every shard stays in a partition of its own
+    try:
+        got = text_search.search_documents_job(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.query_id for r in got} == {i for i in ids if i % 20 == 0} and {r.doc_id for r in got} <= ids
+
+
 def test_empty_tables(spark):
     none, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert near_duplicates.near_duplicates(none).count() == 0
