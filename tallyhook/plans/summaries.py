@@ -1,11 +1,9 @@
-"""Summary jobs over the stored tables.
-
-Defaults: the legacy backfill stops at id 2000001500.
-"""
+"""Summary jobs over the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhook.operators import archive as arc
 from tallyhook.operators import summary as summ
@@ -13,9 +11,6 @@ from tallyhook.session import apply_job_settings, work_dir
 from tallyhook.sources.sinks import read_versioned, write_version
 from tallyhook.sources.tables import read_table, scan_event_table
 
-BACKFILL_MAX_ID = 2000001500
-SCAN_AFTER_ID = 5000005000
-
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     apply_job_settings(spark)
@@ -23,7 +18,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def scan_event_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_event_table(_t(spark, base_dir, "incoming"), SCAN_AFTER_ID)
+    return scan_event_table(_t(spark, base_dir, "incoming"), after_id=0)
 
 
 def countable_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +36,10 @@ def merge_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    filled = summ.backfill_summary(_t(spark, base_dir, "summary"), _t(spark, base_dir, "legacy_events"),
-                                   BACKFILL_MAX_ID)
+    """The stored summary with the whole legacy history added, up to its greatest id."""
+    legacy = _t(spark, base_dir, "legacy_events")
+    max_id = legacy.agg(F.max("id")).first()[0] or 0  # an empty table has none
+    filled = summ.backfill_summary(_t(spark, base_dir, "summary"), legacy, max_id)
     table = f"{work_dir(spark, 'backfill')}/summary"
     write_version(filled, table)
     return read_versioned(spark, table)
@@ -68,7 +65,7 @@ def summary_drift_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 INCOMING_COLS = ("event_id, email, category, event_type, mailing_id, job_id, queue_id, instance, "
                  "install_class, servername, dt_created, dt_received, is_test")
 
-SCAN_EVENT_TABLE_SQL = f"SELECT {INCOMING_COLS} FROM incoming WHERE event_id > {SCAN_AFTER_ID}"
+SCAN_EVENT_TABLE_SQL = f"SELECT {INCOMING_COLS} FROM incoming WHERE event_id > 0"
 
 COUNTABLE_EVENTS_SQL = f"SELECT {INCOMING_COLS} FROM incoming WHERE queue_id <> 0 AND is_test = false"
 
@@ -105,9 +102,9 @@ MERGE_SUMMARY_SQL = _merge_sql(
 
 BACKFILL_SUMMARY_SQL = _merge_sql(
     "SELECT mailing_id, instance, install_class, event, category, count, dt_first, dt_last FROM ("
-    + _bucket_sql(f"""(SELECT id AS event_id, category, event AS event_type, mailing_id, instance,
+    + _bucket_sql("""(SELECT id AS event_id, category, event AS event_type, mailing_id, instance,
                         install_class, timestamp AS dt_created
-                       FROM legacy_events WHERE id <= {BACKFILL_MAX_ID} AND queue_id <> 0)""")
+                       FROM legacy_events WHERE id <= (SELECT max(id) FROM legacy_events) AND queue_id <> 0)""")
     + ")")
 
 ARCHIVED_EVENTS_SQL = """

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallyhook.operators.summary import merge_summary, summarize
+from tallyhook.plans import summaries
 from tallyhook.schemas import SUMMARY_COLUMNS
 from tallyhook.sources.tables import read_table
 
@@ -30,3 +31,11 @@ def test_totals_equal_sum_of_rows(spark, sf001):
     s = summarize(incoming)
     counted = incoming.filter((F.col("queue_id") != 0) & (~F.col("is_test"))).count()
     assert s.agg(F.sum("count")).first()[0] == counted
+
+
+def test_jobs_take_every_stored_row(spark, sf001):
+    table = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    assert summaries.scan_event_table_job(spark, sf001).count() == table("incoming").count()
+    total = lambda df: df.selectExpr("sum(count)").first()[0]
+    added = total(summaries.backfill_summary_job(spark, sf001)) - total(table("summary"))
+    assert added == table("legacy_events").filter("queue_id <> 0").count()
