@@ -97,21 +97,15 @@ def _slices(batch: pa.RecordBatch):
 
 
 def _count_runs(texts: DataFrame, sizes: tuple[int, ...], known, known_size: int) -> DataFrame:
-    """Each task's counts of phrases: lang, head (the first words), phrase and count."""
+    """Each task's counts of phrases: lang, phrase and count."""
+    schema = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
 
     def run(rows):
-        langs, heads, phrases, counts = [], [], [], []
-        for phrase, count in rows:
-            langs.append(phrase[0])
-            heads.append(" ".join(phrase[1:3]))
-            phrases.append(" ".join(phrase[1:]))
-            counts.append(count)
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(heads, pa.string()), pa.array(phrases, pa.string()),
-                                           pa.array(counts, pa.int64())], names=["lang", "head", "phrase", "count"])
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(list(zip(*rows)) or [[]] * 3, schema)], schema=schema)
 
     def count(batches):
         # The language is the first level of the trie.
-        trie, bits = PhraseTrie(depth=3), known.value if known is not None else None
+        trie, bits = PhraseTrie(depth=min(3, sizes[0])), known.value if known is not None else None
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for first, part in _slices(batch):
@@ -122,7 +116,7 @@ def _count_runs(texts: DataFrame, sizes: tuple[int, ...], known, known_size: int
                     yield run(trie.spill(trie.room // 2))
         yield run(trie.spill())
 
-    return texts.mapInArrow(count, "lang string, head string, phrase string, count long")
+    return texts.mapInArrow(count, "lang string, phrase string, count long")
 
 
 def _filter_of(frequent: DataFrame, n: int):
@@ -150,8 +144,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, longest: int =
     found, totals, known, known_size = None, None, None, 0
     # Longer phrases are rare enough where three words are frequent to be counted in one go.
     for sizes in [(n,) for n in range(1, min(longest, 3) + 1)] + ([tuple(range(4, longest + 1))] if longest > 3 else []):
-        counted = (_count_runs(texts, sizes, known, known_size).repartition("lang", "head")
-                   .groupBy("lang", "head", "phrase").agg(F.sum("count").alias("count")))
+        head = F.substring_index("phrase", " ", 2).alias("head")
+        counted = (_count_runs(texts, sizes, known, known_size).repartition("lang", head)
+                   .groupBy("lang", head, "phrase").agg(F.sum("count").alias("count")))
         if totals is None:
             counted = materialize(counted, "word-counts")
             totals = materialize(counted.groupBy("lang").agg(F.sum("count").alias("n")), "language-words")

@@ -55,9 +55,9 @@ def test_trie_bursts_and_spills_whole_subtrees():
         want[phrase] += 2
         if trie.size > trie.room:
             run = list(trie.spill(100))
-            assert trie.size == sum(map(len, trie.tables.values())) <= 100
-            assert not {p[0] for p, _ in run} & {path[0] for path in trie.tables}
-            got.update(dict(run))
-    for phrase, count in trie.spill():
-        got[phrase] += count
-    assert got == want and trie.inner
+            assert trie.size <= 100 and run
+            assert not {p[0] for p, _ in run} & set(trie.root)
+            got.update({(word, *text.split()): count for word, text, count in run})
+    for word, text, count in trie.spill():
+        got[word, *text.split()] += count
+    assert got == want and not trie.size
