@@ -56,7 +56,7 @@ def test_trie_bursts_and_spills_whole_subtrees():
         if trie.size > trie.room:
             run = list(trie.spill(100))
             assert trie.size <= 100 and run
-            assert not {p[0] for p, _ in run} & set(trie.root)
+            assert not {p[0] for p in run} & set(trie.root)
             got.update({(word, *text.split()): count for word, text, count in run})
     for word, text, count in trie.spill():
         got[word, *text.split()] += count
