@@ -7,8 +7,8 @@ many as a similar document could lack, and one more.  Regions with the same most
 document are joined as one.  Inside a region distances tell documents apart, and
 :mod:`tallyhook.llm.regions` goes on with documents as pivots.
 
-Which shingles are rare is known from a table of ``2 ** COUNT_BITS`` counters.  It is only
-used to order the shingles, in the same way everywhere; any order gives the same result.
+Most documents have more shingles that no other document has than a similar one could lack.
+They link with nothing and are left out first.  To prove it, half of all shingles are looked at.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tallyhook.llm.text_arrays import mix, shingle_hashes, text_slices, word_has
 from tallyhook.session import materialize
 from tallyhook.sources.tables import read_table
 
-COUNT_BITS, NODE_BITS = 23, 24
+NODE_BITS = 24
 # The most shingles and documents of a region that are compared with as many others in one task.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 2048
 
@@ -47,48 +47,49 @@ class _Sets:
             for k in range(2):
                 names[filled, k] = np.add.reduceat(mix(self.hashes + np.uint64(k)), starts)
         self.bits = (names[:, 0] >> np.uint64(64 - NODE_BITS)).astype(np.int64)
-        text = names.tobytes()
+        self.starts, text = names[:, 0].copy().view(np.int64), names.tobytes()
         self.names = [text[k:k + 16] for k in range(0, len(text), 16)]
 
 
-def _shingle_counts(documents: DataFrame, n: int):
-    """A table in every task: how frequent the shingles of each counter are (0 for all that don't stand out)."""
+def _list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
+
 
-    def count(batches):
+def _named(documents: DataFrame, n: int) -> DataFrame:
+    """doc_id, n_shingles, node (the name of its set) and start (the name's first half) of every document."""
+
+    def name(batches):
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text"), 1 << 23):
-                slots, times = np.unique((_Sets(data, offsets, n).hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times)], names=["slot", "n"])
+            for first, end, data, offsets in text_slices(batch.column("text")):
+                sets = _Sets(data, offsets, n)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, end - first), pa.array(sets.sizes), pa.array(sets.names, pa.binary()), pa.array(sets.starts)],
+                    names=["doc_id", "n_shingles", "node", "start"])
 
-    counts = materialize(documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "shingle-counts")
-    # No more than a quarter of the counters can hold four times the mean or more.
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / 2**COUNT_BITS
-    high = counts.filter(F.col("n") >= max(4, 4 * mean)).toPandas()
-    table = np.zeros(1 << COUNT_BITS, np.uint8)
-    table[high["slot"].to_numpy(np.int64)] = (4 * np.log2(high["n"].to_numpy(float))).astype(np.uint8)
-    return documents.sparkSession.sparkContext.broadcast(table)
+    return documents.mapInArrow(name, "doc_id long, n_shingles long, node binary, start long")
 
 
-def _list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
+def _spare(size, percent: int):
+    """How many of its ``size`` shingles a document can have that a similar one lacks."""
+    return F.floor(size * (100 - percent) / 100)
 
 
-def _anchored(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (the set's name) and anchors (its rarest shingles) of every document."""
-    counts = _shingle_counts(documents, n)
+def _linkable(documents: DataFrame, named: DataFrame, n: int, percent: int) -> DataFrame:
+    """node of every set that may have a similar one."""
 
-    def anchor(batches):
+    def halve(batches):
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column("text")):
+            for _, _, data, offsets in text_slices(batch.column("text")):
                 sets = _Sets(data, offsets, n)
-                order = np.lexsort((sets.hashes, counts.value[(sets.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], sets.rows))
-                wanted = np.where(sets.sizes > 0, sets.sizes + (-percent * sets.sizes) // 100 + 1, 0)
-                place = np.arange(len(order)) - (np.cumsum(sets.sizes) - sets.sizes)[sets.rows]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first), pa.array(sets.sizes), pa.array(sets.names, pa.binary()),
-                     _list_array(sets.hashes[order][place < wanted[sets.rows]], wanted)], names=["doc_id", "n_shingles", "node", "anchors"])
+                half = np.flatnonzero(sets.hashes & np.uint64(1))
+                # 40 bits are enough: shingles taken for one another only count as shared.
+                yield pa.RecordBatch.from_arrays([pa.array((sets.hashes[half] >> np.uint64(24)).view(np.int64)), pa.array(sets.starts[sets.rows[half]])],
+                                                 names=["shingle", "start"])
 
-    return documents.mapInArrow(anchor, "doc_id long, n_shingles long, node binary, anchors array<long>")
+    own = (documents.select("text").mapInArrow(halve, "shingle long, start long").repartition("shingle")
+           .groupBy("shingle").agg(F.min("start").alias("start"), F.max("start").alias("other")).filter("start = other")
+           .groupBy("start").agg(F.count("*").alias("own")))
+    return named.filter("n_shingles > 0").dropDuplicates(["node"]).join(own, "start", "left").filter(F.coalesce("own", F.lit(0)) <= _spare(F.col("n_shingles"), percent)).select("node")
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -117,11 +118,17 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             .dropDuplicates(["node"]))
 
 
-def similar_links(documents: DataFrame, anchored: DataFrame, n: int, percent: int) -> DataFrame:
+def similar_links(documents: DataFrame, named: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between different sets that join all sets which overlap by ``percent`` or more."""
-    one_each = anchored.filter("n_shingles > 0").dropDuplicates(["node"]).select("node", "n_shingles", F.explode("anchors").alias("anchor"))
-    several = one_each.groupBy("anchor").agg(F.count("*").alias("met")).filter("met > 1")
-    shared = materialize(one_each.join(several, "anchor"), "shared-anchors")
+    sets = materialize(_sets_of(documents, materialize(_linkable(documents, named, n, percent), "linkable"), n), "shingle-sets")
+    shingles = sets.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    several = shingles.groupBy("shingle").agg(F.count("*").alias("met")).filter("met > 1")
+    # Shingles that only one set has are its rarest, so they take up places without making a region.
+    places = _spare(F.col("n_shingles"), percent) + 1 - (F.col("n_shingles") - F.size("common"))
+    shared = materialize(
+        shingles.join(several, "shingle").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("met", "shingle"))).alias("common"))
+        .select("node", "n_shingles", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))).alias("anchor"))
+        .select("node", "n_shingles", "anchor.met", F.col("anchor.shingle").alias("anchor")), "shared-anchors")
 
     # The text that others were copied from shares most shingles with them.
     crowding = shared.groupBy("node").agg(F.sum("met").alias("crowding"))
@@ -134,7 +141,6 @@ def similar_links(documents: DataFrame, anchored: DataFrame, n: int, percent: in
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     dealt = (regions.join(blocks, "region").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node"))
-    sets = materialize(_sets_of(documents, regions.select("node").distinct(), n), "shingle-sets")
 
     def link(table: pa.Table) -> pa.Table:
         names, lists = table.column("node").to_pylist(), table.column("shingles").combine_chunks()
@@ -158,9 +164,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     component_id is null if no row it reaches has one.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchored = materialize(_anchored(documents, n, percent), "anchored")
-    groups = connected_components(similar_links(documents, anchored, n, percent)).withColumnRenamed("component", "group")
-    placed = materialize(anchored.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    named = materialize(_named(documents, n), "named-sets")
+    groups = connected_components(similar_links(documents, named, n, percent)).withColumnRenamed("component", "group")
+    placed = materialize(named.join(groups, "node", "left")
                          .select("doc_id", "n_shingles", F.coalesce("group", "node").alias("group")), "document-groups")
     first = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).filter("rows > 1")
     return placed.join(first, "group", "left").select(
