@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhook.operators.ids import max_id
 from tallyhook.plans import summaries
-from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_SCHEMA
+from tallyhook.schemas import INCOMING_COLUMNS
 from tallyhook.session import apply_job_settings, work_dir
 from tallyhook.sources.sinks import read_versioned, write_version
 from tallyhook.sources.tables import read_table, stream_files
@@ -90,15 +90,9 @@ def cutover_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_summary_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final state of the update-mode live bucket view over the incoming stream."""
     apply_job_settings(spark)
-    out = work_dir(spark, "live-view")
-    view_dir = f"{out}/view"
-    q = sst.start_live_view(sst.read_event_stream(spark, *stream_files(spark, base_dir, "incoming")), view_dir,
-                            f"{out}/_checkpoint")
-    q.awaitTermination()
-    try:
-        return sst.view_rows(read_versioned(spark, view_dir))
-    except FileNotFoundError:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    checkpoint = f"{work_dir(spark, 'live-view')}/_checkpoint"
+    sst.start_live_view(sst.read_event_stream(spark, *stream_files(spark, base_dir, "incoming")), checkpoint).awaitTermination()
+    return sst.live_view(spark, checkpoint)
 
 
 # The streams' final states equal these batch statements over the same tables.

@@ -4,8 +4,8 @@ Every micro-batch runs the batch ingest rules and writes each output as that
 batch's own directory version, so replaying a micro-batch replaces exactly
 its own output.  Event ids continue after the stored ids and after every
 *earlier* micro-batch, never after the batch itself, so a replay assigns the
-same ids.  Optionally the summary table is updated in the same micro-batch,
-tagged with the batch id so a replay is not counted twice.
+same ids.  Optionally the micro-batch's bucket counts are added to the summary
+under its batch id, so a replay is not counted twice.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
 from tallyhook.schemas import INCOMING_COLUMNS, REQUESTS_SCHEMA
-from tallyhook.sources.sinks import committed_batches, last_epoch, read_versioned, write_batch, write_version
+from tallyhook.sources.sinks import committed_batches, read_versioned, write_batch
 from tallyhook.sources.tables import table_path
+from tallyhook.streaming.summary_stream import add_batch_to_summary, is_counted
+
 
 def read_request_stream(spark: SparkSession, landing_dir: str, glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
@@ -53,8 +54,7 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
     events_dir = table_path(out_dir, "incoming")
     status_dir = table_path(out_dir, "request_status")
     written = batch_id in committed_batches(spark, status_dir)
-    done = None if summary_dir is None else last_epoch(spark, summary_dir)
-    counted = summary_dir is None or (done is not None and done >= batch_id)
+    counted = summary_dir is None or is_counted(spark, summary_dir, batch_id)
     if written and counted:
         return
     if not written:
@@ -69,10 +69,7 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
         write_batch(out["audit"], table_path(out_dir, "audit"), batch_id)
         write_batch(out["statuses"], status_dir, batch_id)
     if not counted:
-        new_events = spark.read.parquet(committed_batches(spark, events_dir)[batch_id])
-        current = read_versioned(spark, summary_dir)
-        delta = summarize_rows(new_events.filter(countable_filter()), with_first_id=True)
-        write_version(merge_summary(current, delta), summary_dir, epoch=batch_id)
+        add_batch_to_summary(spark.read.parquet(committed_batches(spark, events_dir)[batch_id]), batch_id, summary_dir)
 
 
 def start_ingest_stream(requests: DataFrame, out_dir: str, checkpoint: str, base_id: int,

@@ -1,9 +1,10 @@
 """Keep the summary table current while events stream in.
 
 No watermark: an event counts however late it arrives and can move a
-bucket's first time backwards.  The summary table itself is the state; each
-micro-batch merges its bucket counts into the newest version and commits the
-result tagged with the micro-batch id.
+bucket's first time backwards.  The summary table is the state: a whole version
+and, for every later micro-batch, only the buckets which that batch changed.
+Reading adds them up.  Now and then they are folded into a new whole version,
+tagged with the last micro-batch it holds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
 from tallyhook.schemas import INCOMING_SCHEMA, SUMMARY_SCHEMA, SUMMARY_COLUMNS
-from tallyhook.sources.sinks import last_epoch, read_versioned, write_version
+from tallyhook.sources.sinks import committed_batches, last_epoch, latest_version, read_versioned, write_batch, write_version
+
+# Micro-batches that may pile up beside the whole version before they are folded into it.
+FOLD_EVERY = 50
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -43,23 +47,42 @@ def seed_summary(spark: SparkSession, summary_dir: str, initial: DataFrame | Non
                   summary_dir)
 
 
-def merge_batch_into_summary(batch: DataFrame, batch_id: int, summary_dir: str,
-                             include_tests: bool = False) -> None:
-    """Merge one micro-batch of events into the summary table, once per batch id."""
+def _open_batches(spark: SparkSession, summary_dir: str) -> dict[int, str]:
+    """Paths of the micro-batches that the newest whole version does not hold."""
+    folded = last_epoch(spark, summary_dir)
+    return {b: path for b, path in committed_batches(spark, summary_dir).items() if folded is None or b > folded}
+
+
+def is_counted(spark: SparkSession, summary_dir: str, batch_id: int) -> bool:
+    """Whether the summary already holds this micro-batch."""
+    folded = last_epoch(spark, summary_dir)
+    return (folded is not None and batch_id <= folded) or batch_id in committed_batches(spark, summary_dir)
+
+
+def add_batch_to_summary(batch: DataFrame, batch_id: int, summary_dir: str, include_tests: bool = False,
+                         fold_every: int = FOLD_EVERY) -> None:
+    """Write the bucket counts of one micro-batch of events beside the summary, once per batch id."""
     spark = batch.sparkSession
-    done = last_epoch(spark, summary_dir)
-    if done is not None and batch_id <= done:
+    if is_counted(spark, summary_dir, batch_id):
         return
-    current = read_versioned(spark, summary_dir)
-    delta = summarize_rows(batch.filter(countable_filter(include_tests)), with_first_id=True)
-    write_version(merge_summary(current, delta), summary_dir, epoch=batch_id)
+    write_batch(summarize_rows(batch.filter(countable_filter(include_tests)), with_first_id=True), summary_dir, batch_id)
+    waiting = _open_batches(spark, summary_dir)
+    if len(waiting) >= fold_every:
+        write_version(_added_up(spark, summary_dir), summary_dir, epoch=max(waiting))
+
+
+def _added_up(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The whole version with all later micro-batches merged in."""
+    whole = spark.read.parquet(latest_version(spark, summary_dir))
+    waiting = _open_batches(spark, summary_dir)
+    return merge_summary(whole, spark.read.parquet(*waiting.values())) if waiting else whole
 
 
 def start_summary_stream(events: DataFrame, summary_dir: str, checkpoint: str,
                          available_now: bool = True, include_tests: bool = False) -> StreamingQuery:
-    """Run :func:`merge_batch_into_summary` over a stream of stored events."""
+    """Run :func:`add_batch_to_summary` over a stream of stored events."""
     writer = (events.writeStream
-              .foreachBatch(lambda df, bid: merge_batch_into_summary(df, bid, summary_dir, include_tests))
+              .foreachBatch(lambda df, bid: add_batch_to_summary(df, bid, summary_dir, include_tests))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -78,42 +101,28 @@ def live_bucket_counts(events: DataFrame) -> DataFrame:
     return agg
 
 
-def upsert_live_view(updates: DataFrame, batch_id: int, view_dir: str) -> None:
-    """Replace the updated buckets in the view table, once per batch id."""
-    spark = updates.sparkSession
-    done = last_epoch(spark, view_dir)
-    if done is not None and batch_id <= done:
-        return
-    keys = ["_k_mailing", "_k_instance", "_k_class", "_k_event"]
-    fresh = updates.select(*keys, "count", "dt_first", "dt_last", "_pick")
-    try:
-        current = read_versioned(spark, view_dir)
-        kept = current.join(fresh.select(*keys), [current[k].eqNullSafe(fresh[k]) for k in keys], "left_anti")
-        state = kept.unionByName(fresh)
-    except FileNotFoundError:
-        state = fresh
-    write_version(state, view_dir, epoch=batch_id)
-
-
-def view_rows(view: DataFrame) -> DataFrame:
-    """The live view in the summary's columns."""
-    return view.select(
-        F.col("_k_mailing").alias("mailing_id"), F.col("_pick.instance").alias("instance"),
-        F.col("_pick.install_class").alias("install_class"), F.col("_k_event").alias("event"),
-        F.col("_pick.category").alias("category"), F.col("count").cast("bigint").alias("count"),
-        "dt_first", "dt_last")
+def start_live_view(events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep :func:`live_bucket_counts` current in the stream's own state, for :func:`live_view` to read.
 
-
-def start_live_view(events: DataFrame, view_dir: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Update-mode streaming aggregate whose changed buckets are upserted into a table."""
-    writer = (live_bucket_counts(events).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: upsert_live_view(df, bid, view_dir))
+    A micro-batch updates just the buckets that its events fall in.
+    """
+    writer = (live_bucket_counts(events).writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def live_view(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The live view's buckets in the summary's columns, read from the state of the last finished micro-batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state names its fields after the aggregate functions, so they are renamed by position.
+    key = F.col("key").cast("struct<mailing_id:bigint,instance:string,install_class:string,event:string>")
+    value = F.col("value").cast("struct<count:bigint,dt_first:timestamp_ntz,dt_last:timestamp_ntz,"
+                                "pick:struct<id:bigint,instance:string,install_class:string,category:string>>")
+    return state.select(key.alias("k"), value.alias("v")).select(
+        "k.mailing_id", "v.pick.instance", "v.pick.install_class", "k.event", "v.pick.category", "v.count", "v.dt_first", "v.dt_last")
+
+
 def cutover_backfill(incoming: DataFrame, summary_dir: str, max_id: int,
                      include_tests: bool = False) -> None:
     """Seed a fresh summary with every countable row up to ``max_id``."""
@@ -123,4 +132,4 @@ def cutover_backfill(incoming: DataFrame, summary_dir: str, max_id: int,
 
 def summary_state(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The summary kept by a stream, in the summary's columns."""
-    return read_versioned(spark, summary_dir).select(*SUMMARY_COLUMNS)
+    return _added_up(spark, summary_dir).select(*SUMMARY_COLUMNS)

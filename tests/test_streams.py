@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhook.operators.ingest import clean_events
 from tallyhook.operators.summary import merge_summary, summarize
 from tallyhook.schemas import INCOMING_COLUMNS, SUMMARY_COLUMNS
-from tallyhook.sources.sinks import read_versioned
+from tallyhook.sources.sinks import latest_version
 from tallyhook.sources.tables import read_table
 from tallyhook.streaming import ingest_stream as ist
 from tallyhook.streaming import summary_stream as sst
@@ -51,11 +51,31 @@ def test_summary_stream_restart_and_replay(spark, sf0001, tmp_path):
     want = merge_summary(stored, summarize(incoming))
     assert rows(got, SUMMARY_COLUMNS) == rows(want, SUMMARY_COLUMNS)
     # A replayed micro-batch is recognised and not counted again.
-    sst.merge_batch_into_summary(incoming.limit(10), 0, summary_dir)
+    sst.add_batch_to_summary(incoming.limit(10), 0, summary_dir)
     again = sst.summary_state(spark, summary_dir)
     assert rows(again, SUMMARY_COLUMNS) == rows(want, SUMMARY_COLUMNS)
 
 
+def test_micro_batches_write_only_their_buckets_until_folded(spark, sf0001, tmp_path):
+    incoming, stored = (read_table(spark, sf0001, name) for name in ("incoming", "summary"))
+    summary_dir = str(tmp_path / "summary")
+    sst.seed_summary(spark, summary_dir, stored)
+    seed = latest_version(spark, summary_dir)
+    for batch in range(5):
+        part = incoming.filter(F.col("event_id") % 5 == batch)
+        sst.add_batch_to_summary(part, batch, summary_dir, fold_every=3)
+        if batch < 2:
+            assert latest_version(spark, summary_dir) == seed
+            written = spark.read.parquet(f"{summary_dir}/batch={batch}/*")
+            assert rows(written, SUMMARY_COLUMNS) == rows(summarize(part), SUMMARY_COLUMNS)
+    folded = latest_version(spark, summary_dir)
+    assert folded != seed
+    for batch in (1, 4):  # replayed from before and after the fold
+        sst.add_batch_to_summary(incoming, batch, summary_dir, fold_every=3)
+    assert latest_version(spark, summary_dir) == folded
+    assert rows(sst.summary_state(spark, summary_dir), SUMMARY_COLUMNS) == rows(merge_summary(stored, summarize(incoming)), SUMMARY_COLUMNS)
+
+
 def test_cutover_and_live_view_equal_one_shot(spark, sf0001, tmp_path):
     incoming = read_table(spark, sf0001, "incoming")
     fixed = 5000000500
@@ -67,10 +87,9 @@ def test_cutover_and_live_view_equal_one_shot(spark, sf0001, tmp_path):
                              summary_dir, str(tmp_path / "ckpt")).awaitTermination()
     want = summarize(incoming)
     assert rows(sst.summary_state(spark, summary_dir), SUMMARY_COLUMNS) == rows(want, SUMMARY_COLUMNS)
-    view_dir = str(tmp_path / "view")
-    sst.start_live_view(sst.read_event_stream(spark, str(landing), max_files=1), view_dir,
-                        str(tmp_path / "vckpt")).awaitTermination()
-    assert rows(sst.view_rows(read_versioned(spark, view_dir)), SUMMARY_COLUMNS) == rows(want, SUMMARY_COLUMNS)
+    checkpoint = str(tmp_path / "vckpt")
+    sst.start_live_view(sst.read_event_stream(spark, str(landing), max_files=1), checkpoint).awaitTermination()
+    assert rows(sst.live_view(spark, checkpoint), SUMMARY_COLUMNS) == rows(want, SUMMARY_COLUMNS)
 
 
 def test_ingest_stream_restart_and_replay(spark, sf0001, tmp_path):
@@ -129,10 +148,10 @@ def test_cutover_restart_neither_recounts_nor_skips(spark, sf0001, tmp_path):
 def test_live_view_restart_resumes_state(spark, sf0001, tmp_path):
     incoming = read_table(spark, sf0001, "incoming")
     landing = tmp_path / "landing"
-    view_dir, ckpt = str(tmp_path / "view"), str(tmp_path / "ckpt")
+    ckpt = str(tmp_path / "ckpt")
     land(incoming.filter(F.col("event_id") % 3 != 0), str(landing), 2, "a")
-    sst.start_live_view(sst.read_event_stream(spark, str(landing)), view_dir, ckpt).awaitTermination()
+    sst.start_live_view(sst.read_event_stream(spark, str(landing)), ckpt).awaitTermination()
     land(incoming.filter(F.col("event_id") % 3 == 0), str(landing), 2, "b")
-    sst.start_live_view(sst.read_event_stream(spark, str(landing)), view_dir, ckpt).awaitTermination()
-    got = sst.view_rows(read_versioned(spark, view_dir))
+    sst.start_live_view(sst.read_event_stream(spark, str(landing)), ckpt).awaitTermination()
+    got = sst.live_view(spark, ckpt)
     assert rows(got, SUMMARY_COLUMNS) == rows(summarize(incoming), SUMMARY_COLUMNS)
