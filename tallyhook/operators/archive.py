@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhook.operators.dimensions import resolve_or_create
-from tallyhook.operators.summary import countable_filter, summarize_rows
-from tallyhook.functions.names import name_key
+from tallyhook.operators.summary import countable_filter
+from tallyhook.functions.names import name_key, pick_first
 from tallyhook.session import materialize
 from tallyhook.schemas import ARCHIVE_COLUMNS, INCOMING_COLUMNS, SUMMARY_COLUMNS
 
@@ -118,19 +118,47 @@ def replace_buckets(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS))
 
 
+def message_counts(archive: DataFrame) -> DataFrame:
+    """What a summary needs to know of archived events, per message and event type.
+
+    ``count``, ``dt_first``, ``dt_last`` and ``first_event_id`` cover countable events,
+    ``last_queued`` is the latest creation time of any queued event.  Several rows for one
+    message and type add up, so counts of new events can simply be put beside older ones.
+    Events without a message are left out.
+    """
+    counted = countable_filter()
+    return archive.filter("message_id is not null and queue_id <> 0").groupBy("message_id", "event_type").agg(
+        F.count_if(counted).alias("count"),
+        F.min(F.when(counted, F.col("dt_created"))).alias("dt_first"),
+        F.max(F.when(counted, F.col("dt_created"))).alias("dt_last"),
+        F.min(F.when(counted, F.col("event_id"))).alias("first_event_id"),
+        F.max("dt_created").alias("last_queued"))
+
+
+def rebuild_from_counts(stored: DataFrame, counts: DataFrame, messages: DataFrame,
+                        instances: DataFrame, since) -> DataFrame:
+    """:func:`rebuild_summary` from :func:`message_counts`, without reading event rows."""
+    active = (counts.groupBy("message_id").agg(F.max("last_queued").alias("last"))
+              .filter(F.col("last") > F.lit(since).cast("timestamp_ntz")).select("message_id"))
+    tenants = instances.filter("servername <> ''").select(F.col("id").alias("instance_id"), F.col("name").alias("instance"), "install_class")
+    named = (messages.filter("mailing_id <> 0").join(tenants, "instance_id")
+             .select(F.col("id").alias("message_id"), "mailing_id", "category", "instance", "install_class")
+             .join(active, "message_id", "left_semi"))
+    buckets = counts.filter("count > 0").join(named, "message_id").groupBy(
+        "mailing_id", name_key("instance").alias("_instance"), name_key("install_class").alias("_class"), F.col("event_type").alias("event")).agg(
+        pick_first("first_event_id", "instance", "install_class", "category").alias("_first"),
+        F.sum("count").alias("count"), F.min("dt_first").alias("dt_first"), F.max("dt_last").alias("dt_last"))
+    # Written once: it is small, and both its keys and its rows are needed.
+    fresh = materialize(buckets.select("mailing_id", "_first.instance", "_first.install_class", "event", "_first.category",
+                                       "count", "dt_first", "dt_last"), "fresh-buckets")
+    return replace_buckets(stored, fresh)
+
+
 def rebuild_summary(stored: DataFrame, archive: DataFrame, messages: DataFrame,
                     instances: DataFrame, since) -> DataFrame:
     """Recount the whole archived history of messages active since ``since``.
 
     The fresh buckets replace stored buckets with the same key; all other
-    stored buckets are kept as they were, even if stale.
+    stored buckets are kept as they were, even if stale.  The archive is read once.
     """
-    hit = (affected_messages(archive, messages, instances, since).select(
-        F.col("message_id").alias("_hm")))
-    # A semi join against the (broadcast) affected messages: a hot message's
-    # archive rows stay where they are instead of meeting in one partition.
-    rows = archive.join(hit, archive["message_id"] == hit["_hm"], "left_semi")
-    flat = archived_events(rows, messages, instances).filter(countable_filter())
-    # Written once: it is small, and both its keys and its rows are needed.
-    fresh = materialize(summarize_rows(flat), "fresh-buckets")
-    return replace_buckets(stored, fresh)
+    return rebuild_from_counts(stored, materialize(message_counts(archive), "message-counts"), messages, instances, since)

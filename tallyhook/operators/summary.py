@@ -153,12 +153,19 @@ def full_recount_rows(incoming: DataFrame, archived: DataFrame) -> DataFrame:
     """All stored events, live and archived; an id in both is taken from incoming.
 
     ``archived`` is the flattened archive (archive joined to its dimensions).
+    Only archived events within incoming's range of ids are compared with it;
+    the others, as a rule nearly all, are not shuffled.
     """
     cols = ["event_id", "email", "mailing_id", "instance", "install_class", "category", "event_type",
             "queue_id", "is_test", "dt_created"]
     live = incoming.select(*cols)
-    old = archived.select(*cols).join(incoming.select("event_id"), "event_id", "left_anti")
-    return live.unionByName(old)
+    old = archived.select(*cols)
+    low, high = incoming.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is None:
+        return live.unionByName(old)
+    shared = F.col("event_id").between(low, high)
+    checked = old.filter(shared).join(incoming.select("event_id"), "event_id", "left_anti")
+    return live.unionByName(old.filter(~shared | F.col("event_id").isNull())).unionByName(checked)
 
 
 def full_recount_summary(incoming: DataFrame, archived: DataFrame) -> DataFrame:

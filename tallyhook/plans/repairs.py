@@ -16,8 +16,9 @@ from tallyhook.operators import repair
 from tallyhook.operators.ids import max_id
 from tallyhook.operators.summary import merge_summary, summarize
 from tallyhook.schemas import INCOMING_COLUMNS
-from tallyhook.session import apply_job_settings, work_dir
-from tallyhook.sources.sinks import commit_all, rewrite_affected_files, write_version
+from tallyhook.plans.store import append_rows, change_archive, stored_table, write_table
+from tallyhook.session import apply_job_settings, materialize, work_dir
+from tallyhook.sources.sinks import commit_all, rewrite_affected_files
 from tallyhook.sources.tables import read_table, table_path
 
 WINDOW_START = "2023-10-01 00:00:00"
@@ -33,47 +34,55 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _stored(spark: SparkSession, base_dir: str, store_dir: str, name: str) -> DataFrame:
+    apply_job_settings(spark)
+    return stored_table(spark, base_dir, store_dir, name)
+
+
 def _archived(spark: SparkSession, base_dir: str) -> DataFrame:
     return arc.archived_events(_t(spark, base_dir, "archive"), _t(spark, base_dir, "messages"),
                                _t(spark, base_dir, "instances"))
 
 
-def _commit(spark, df, out_dir, name, pending: list | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` (committed now, or added to
-    ``pending``) and read the written rows back."""
-    path = table_path(out_dir, name)
-    return spark.read.parquet(write_version(df, path, pending=pending))
-
-
 def extract_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.extract_processed_window(_archived(spark, base_dir), WINDOW_START, WINDOW_END)
 
 
-def purge_window(archive: DataFrame, out_dir: str, start, end, pending: list | None = None) -> DataFrame:
-    """Commit the archive without the window, rewriting only the files holding window rows."""
-    return rewrite_affected_files(archive, table_path(out_dir, "archive"),
-                                  drop=repair.in_window(start, end), pending=pending)
+def purge_window(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
+    """Remove the window from the store's archive, rewriting only the files that hold it; returns the archive."""
+    pending: list = []
+    change_archive(_stored(spark, base_dir, store_dir, "archive"), store_dir, pending, drop=repair.in_window(start, end))
+    commit_all(spark, pending)
+    return _stored(spark, base_dir, store_dir, "archive")
 
 
 def purge_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purge_window(_t(spark, base_dir, "archive"), work_dir(spark, "purge"), WINDOW_START, WINDOW_END)
+    return purge_window(spark, base_dir, work_dir(spark, "purge"), WINDOW_START, WINDOW_END)
 
 
-def move_processed_window(spark: SparkSession, base_dir: str, out_dir: str, start, end) -> DataFrame:
-    """Copy a processed window into incoming's shape, then purge it from the archive.
+def _window_rows(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
+    archive, messages, instances = (_stored(spark, base_dir, store_dir, name) for name in ("archive", "messages", "instances"))
+    return repair.extract_processed_window(arc.archived_events(archive, messages, instances), start, end)
 
-    The copy is committed first; the archive is rewritten only when the purge
-    removes exactly the copied rows, else :class:`repair.WindowCountMismatch`
-    is raised and nothing is committed.
-    """
-    archive = _t(spark, base_dir, "archive")
-    copy = repair.extract_processed_window(_archived(spark, base_dir), start, end)
+
+def _refuse_unless_all_copied(archive: DataFrame, copy: DataFrame, start, end) -> None:
     copied, purged = repair.window_counts(archive, copy, start, end)
     if purged != copied:
         raise repair.WindowCountMismatch(copied, purged)
+
+
+def move_processed_window(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
+    """Move a processed window from the store's archive to table ``moved_window``, in incoming's shape.
+
+    Unless the purge removes exactly the copied rows, :class:`repair.WindowCountMismatch`
+    is raised and nothing is committed.
+    """
+    archive = _stored(spark, base_dir, store_dir, "archive")
+    copy = _window_rows(spark, base_dir, store_dir, start, end)
+    _refuse_unless_all_copied(archive, copy, start, end)
     pending: list = []
-    moved = _commit(spark, copy, out_dir, "moved_window", pending)
-    purge_window(archive, out_dir, start, end, pending)
+    moved = write_table(copy, store_dir, "moved_window", pending)
+    change_archive(archive, store_dir, pending, drop=repair.in_window(start, end))
     commit_all(spark, pending)
     return moved
 
@@ -87,57 +96,54 @@ def move_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
         return repair.extract_processed_window(_archived(spark, base_dir), WINDOW_START, WINDOW_END)
 
 
-def reprocessed_rows(spark: SparkSession, base_dir: str, start, end) -> DataFrame:
+def reprocessed_rows(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
     """Window rows under fresh ids after the greatest incoming id, ordered by old id."""
-    copy = repair.extract_processed_window(_archived(spark, base_dir), start, end)
-    m = max_id((_t(spark, base_dir, "incoming"), "event_id"))
-    numbered = repair.renumber_after(copy, m)
+    m = max_id((_stored(spark, base_dir, store_dir, "incoming"), "event_id"))
+    numbered = repair.renumber_after(_window_rows(spark, base_dir, store_dir, start, end), m)
     return numbered.select("event_id", "old_event_id", *[c for c in INCOMING_COLUMNS if c != "event_id"])
 
 
-def reprocess_archived_window(spark: SparkSession, base_dir: str, out_dir: str, start, end) -> DataFrame:
-    """Copy a window back into incoming under new ids, count it into the summary and
-    purge it from the archive; commits all or nothing."""
-    archive = _t(spark, base_dir, "archive")
-    rows = reprocessed_rows(spark, base_dir, start, end)
-    copied, purged = repair.window_counts(archive, rows, start, end)
-    if purged != copied:
-        raise repair.WindowCountMismatch(copied, purged)
-    # Every table is written first and committed together at the end.  The
-    # copies are an append to incoming; the stored table is not rewritten.
+def reprocess_archived_window(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
+    """Move a window from the store's archive back into its incoming under new ids, and count it into its
+    summary; commits all or nothing."""
+    archive, incoming, summary = (_stored(spark, base_dir, store_dir, name) for name in ("archive", "incoming", "summary"))
+    rows = materialize(reprocessed_rows(spark, base_dir, store_dir, start, end), "reprocessed")
+    _refuse_unless_all_copied(archive, rows, start, end)
     pending: list = []
-    added = _commit(spark, rows, out_dir, "incoming_appended", pending)
-    _commit(spark, merge_summary(_t(spark, base_dir, "summary"), summarize(added)), out_dir, "summary", pending)
-    purge_window(archive, out_dir, start, end, pending)
+    append_rows(incoming, rows, store_dir, "incoming", pending)
+    write_table(merge_summary(summary, summarize(rows)), store_dir, "summary", pending)
+    change_archive(archive, store_dir, pending, drop=repair.in_window(start, end))
     commit_all(spark, pending)
-    return added
+    return rows
 
 
 def reprocess_archived_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store_dir = work_dir(spark, "reprocess")
     try:
-        return reprocess_archived_window(spark, base_dir, work_dir(spark, "reprocess"), WINDOW_START, WINDOW_END)
+        return reprocess_archived_window(spark, base_dir, store_dir, WINDOW_START, WINDOW_END)
     except repair.WindowCountMismatch as refused:
         log.warning("%s", refused)
-        return reprocessed_rows(spark, base_dir, WINDOW_START, WINDOW_END)
+        return reprocessed_rows(spark, base_dir, store_dir, WINDOW_START, WINDOW_END)
 
 
-def rekey_stranded(spark: SparkSession, base_dir: str, out_dir: str, lo: int, hi: int) -> DataFrame:
-    """Re-key stranded events; commits copies in incoming, remapped details and the next id."""
-    incoming = _t(spark, base_dir, "incoming")
+def rekey_stranded(spark: SparkSession, base_dir: str, store_dir: str, lo: int, hi: int) -> DataFrame:
+    """Append copies of stranded events to the store's incoming under new ids, and move their detail rows there.
+
+    Also stores the next free id.  Returns old and new ids.
+    """
+    incoming, details = (_stored(spark, base_dir, store_dir, name) for name in ("incoming", "event_details"))
     next_id = max_id((incoming, "event_id")) + 1
     pending: list = []
-    id_map = _commit(spark, repair.stranded_id_map(incoming, lo, hi, next_id), out_dir, "id_map", pending)
+    id_map = write_table(repair.stranded_id_map(incoming, lo, hi, next_id), store_dir, "id_map", pending)
     copies = (incoming.join(id_map.select(F.col("old_event_id").alias("event_id"), "new_event_id"), "event_id")
-              .withColumn("event_id", F.col("new_event_id")).select(*INCOMING_COLUMNS))
-    _commit(spark, copies, out_dir, "incoming_appended", pending)
+              .withColumn("event_id", F.col("new_event_id")))
+    append_rows(incoming, copies, store_dir, "incoming", pending)
     # Detail rows move to their new ids in one commit; only files holding them are rewritten.
-    details = _t(spark, base_dir, "event_details")
     keys = id_map.select(F.col("old_event_id").alias("event_id"), "event_type")
     moved = repair.remap_detail_ids(details.join(keys, ["event_id", "event_type"], "left_semi"), id_map)
-    rewrite_affected_files(details, table_path(out_dir, "event_details"), drop_keys=keys,
+    rewrite_affected_files(details, table_path(store_dir, "event_details"), drop_keys=keys,
                            on=["event_id", "event_type"], add=moved, pending=pending)
-    advanced = id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id"))
-    _commit(spark, advanced, out_dir, "next_event_id", pending)
+    write_table(id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id")), store_dir, "next_event_id", pending)
     commit_all(spark, pending)
     return id_map
 
