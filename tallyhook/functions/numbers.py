@@ -17,6 +17,17 @@ def loose_uint(text: Column) -> Column:
             .otherwise(as_long))
 
 
+def typed_argument(text: Column, kind: str) -> Column:
+    """The text of a custom webhook argument as a value of type ``kind``; null when it is none.
+
+    A whole number may have a minus sign and white space around it, but no fraction or exponent.
+    """
+    text = F.nullif(text, F.lit(""))
+    if kind.lower() in ("bigint", "long", "int", "integer"):
+        text = F.when(text.rlike(r"^\s*-?[0-9]+\s*\z"), text)
+    return text.try_cast(kind)
+
+
 def reads_as_zero(text: Column) -> Column:
     """True when number text reads as the number zero ('0', '00', '0.0')."""
     return F.coalesce(text.rlike(r"^\s*[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?[0-9]+)?\s*\z"), F.lit(False))

@@ -174,16 +174,20 @@ def assign_event_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extend_event_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed custom-argument columns for the ingested events, plus an empty extra column.
+    """Give the stored event table columns for custom arguments and notes, and add the requests' events to it.
 
-    Writes the extended events (all stored columns plus the new ones) as a
-    new version; the stored table, read with the extended schema, shows the
-    new columns as null for rows written before the change.
+    Returns the new columns of the events added; events stored before have null in them.
     """
-    from tallyhook.operators.repair import DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS, extend_event_schema
-    from tallyhook.sources.tables import table_path
-
-    ext = extend_event_schema(_requests(spark, base_dir), DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS)
-    path = table_path(work_dir(spark, "extend-schema"), "incoming_extended")
-    write_version(ext, path)
-    return read_versioned(spark, path)
+    from tallyhook.operators.repair import DEFAULT_CUSTOM_ARGS, DEFAULT_EXTRA_COLUMNS
+    from tallyhook.plans.store import add_columns, append_rows
+
+    store_dir, columns = work_dir(spark, "extend-schema"), {**DEFAULT_CUSTOM_ARGS, **DEFAULT_EXTRA_COLUMNS}
+    events = ingest_outputs(_requests(spark, base_dir), 0, tuple(DEFAULT_CUSTOM_ARGS))["events"]
+    new = materialize(events.select(*INCOMING_COLUMNS, *[F.col(c).try_cast(t).alias(c) for c, t in DEFAULT_CUSTOM_ARGS.items()],
+                                    *[F.lit(None).cast(t).alias(c) for c, t in DEFAULT_EXTRA_COLUMNS.items()]), "extended-events")
+    stored = add_columns(read_table(spark, base_dir, "incoming"), store_dir, "incoming", columns)
+    pending: list = []
+    append_rows(stored, new, store_dir, "incoming", pending)
+    commit_all(spark, pending)
+    return (read_versioned(spark, f"{store_dir}/incoming.parquet").join(new.select("event_id"), "event_id", "left_semi")
+            .select("event_id", *columns))

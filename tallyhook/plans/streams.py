@@ -7,14 +7,18 @@ returns the final state read back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhook.operators.ids import max_id
+from tallyhook.operators.repair import DEFAULT_CUSTOM_ARGS
 from tallyhook.plans import summaries
+from tallyhook.plans.store import add_columns
 from tallyhook.schemas import INCOMING_COLUMNS
 from tallyhook.session import apply_job_settings, work_dir
-from tallyhook.sources.sinks import read_versioned, write_version
-from tallyhook.sources.tables import read_table, stream_files
+from tallyhook.sources.sinks import latest_version, read_versioned, write_version
+from tallyhook.sources.tables import read_table, stream_files, table_path
 from tallyhook.streaming import ingest_stream as ist
 from tallyhook.streaming import summary_stream as sst
 
@@ -35,6 +39,27 @@ def stream_ingest_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ist.stored_events(spark, out).select(*INCOMING_COLUMNS)
 
 
+def stream_ingest_with_arguments(spark: SparkSession, base_dir: str, out_dir: str, custom_args: Mapping[str, str],
+                                 max_files: int | None = None) -> DataFrame:
+    """Add the request stream's events to the stored ones, with columns for custom arguments.
+
+    Runs until all requests are read and can be called again for later ones.  Events stored
+    before have null arguments.
+    """
+    incoming = _t(spark, base_dir, "incoming")
+    if latest_version(spark, table_path(out_dir, "incoming")) is None:
+        add_columns(incoming, out_dir, "incoming", custom_args)
+    requests = ist.read_request_stream(spark, *stream_files(spark, base_dir, "requests"), max_files=max_files)
+    ist.start_ingest_stream(requests, out_dir, f"{out_dir}/_checkpoint", max_id((incoming, "event_id")),
+                            custom_args=custom_args).awaitTermination()
+    return read_versioned(spark, table_path(out_dir, "incoming"))
+
+
+def stream_ingest_custom_arguments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored and streamed events with the default custom arguments."""
+    return stream_ingest_with_arguments(spark, base_dir, work_dir(spark, "stream-arguments"), DEFAULT_CUSTOM_ARGS)
+
+
 def stream_ingest_and_summarize_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final summary after streaming all requests into stored events and the summary."""
     base = max_id((_t(spark, base_dir, "incoming"), "event_id"))

@@ -17,6 +17,7 @@ holding such rows are rewritten.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from urllib.parse import unquote
@@ -79,14 +80,14 @@ def _commits(spark: SparkSession, table_dir: str) -> list[_Commit]:
     return [c for c in found if c is not None]
 
 
-def commit_all(spark: SparkSession, pending: list[tuple[str, str]]) -> None:
+def commit_all(spark: SparkSession, pending: list[tuple[str, str, int | None]]) -> None:
     """Commit versions written earlier with a ``pending`` list, all together.
 
     Jobs that change several tables write every table's data first and only
     then commit, so a failure before this point leaves every table as it was.
     """
-    for table_dir, version in pending:
-        _commit(spark, table_dir, version, None)
+    for table_dir, version, epoch in pending:
+        _commit(spark, table_dir, version, None, epoch)
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
@@ -106,7 +107,7 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if pending is not None:
-        pending.append((table_dir, version))
+        pending.append((table_dir, version, epoch))
     else:
         _commit(spark, table_dir, version, None, epoch)
     return path
@@ -133,6 +134,12 @@ def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return {b: f"{table_dir}/batch={b}/{v}" for b, v in latest.items()}
 
 
+def open_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Paths of the batches that the newest whole-table version does not hold."""
+    held = last_epoch(spark, table_dir)
+    return {b: path for b, path in committed_batches(spark, table_dir).items() if held is None or b > held}
+
+
 def last_epoch(spark: SparkSession, table_dir: str) -> int | None:
     """Greatest micro-batch id committed into a whole-table versioned table."""
     epochs = [r.epoch for r in _commits(spark, table_dir) if r.epoch is not None]
@@ -146,35 +153,40 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """Current state of a versioned table: newest whole version, or all newest batches."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    batches = committed_batches(spark, table_dir)
-    if batches:
-        return reader.parquet(*[batches[b] for b in sorted(batches)])
-    path = latest_version(spark, table_dir)
-    if path is None:
+    """Current state of a versioned table: the newest whole version and all later batches.
+
+    Columns that a table has gained are null in files written before.
+    """
+    batches, whole = open_batches(spark, table_dir), latest_version(spark, table_dir)
+    paths = [batches[b] for b in sorted(batches)]
+    if whole is not None and whole.endswith(_MANIFEST):
+        version = whole.rsplit("/", 1)[1]
+        lines = [r.value for r in spark.read.text(f"{table_dir}/_manifests/{version}.txt").collect()]
+        paths += [line for line in lines if not line.startswith("{")]
+        schema = schema or T.StructType.fromJson(json.loads(next(line for line in lines if line.startswith("{"))))
+    elif whole is not None:
+        paths.append(whole)
+    if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_dir}")
         return spark.createDataFrame([], schema)
-    if path.endswith(_MANIFEST):
-        version = path.rsplit("/", 1)[1]
-        files = [r.value for r in spark.read.text(f"{table_dir}/_manifests/{version}.txt").collect()]
-        return reader.parquet(*files)
-    return reader.parquet(path)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*paths)
 
 
-def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str],
+def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str], schema: T.StructType,
                            pending: list | None = None) -> str:
-    """Commit a version made of existing data files (listed, not copied)."""
+    """Commit a version made of existing data files (listed with the table's schema, not copied)."""
     version = _new_version() + _MANIFEST
     fs, p = _hadoop_path(spark, f"{table_dir}/_manifests/{version}.txt")
     out = fs.create(p, False)
-    out.write(bytearray("\n".join(files).encode("utf-8")))
+    out.write(bytearray("\n".join([schema.json(), *files]).encode("utf-8")))
     out.close()
+    # The files include those of all batches so far.
+    epoch = max(committed_batches(spark, table_dir), default=None)
     if pending is not None:
-        pending.append((table_dir, version))
+        pending.append((table_dir, version, epoch))
     else:
-        _commit(spark, table_dir, version, None)
+        _commit(spark, table_dir, version, None, epoch)
     return f"{table_dir}/{version}"
 
 
@@ -220,7 +232,7 @@ def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
         path = f"{table_dir}/{_new_version()}"
         add.select(*table.columns).write.mode("errorifexists").parquet(path)
         rewritten += map(unquote, spark.read.parquet(path).inputFiles())
-    write_manifest_version(spark, table_dir, kept + rewritten, pending=pending)
+    write_manifest_version(spark, table_dir, kept + rewritten, table.schema, pending)
     return spark.read.schema(table.schema).parquet(*(kept + rewritten))
 
 

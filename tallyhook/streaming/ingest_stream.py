@@ -10,10 +10,13 @@ under its batch id, so a replay is not counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhook.functions.numbers import typed_argument
 from tallyhook.schemas import INCOMING_COLUMNS, REQUESTS_SCHEMA
 from tallyhook.sources.sinks import committed_batches, read_versioned, write_batch
 from tallyhook.sources.tables import table_path
@@ -46,8 +49,11 @@ def _start_id(spark: SparkSession, out_dir: str, batch_id: int, base_id: int) ->
 
 
 def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: int,
-                       summary_dir: str | None = None, extra_keys: tuple[str, ...] = ()) -> None:
-    """Ingest one micro-batch of requests into ``out_dir`` (and the summary)."""
+                       summary_dir: str | None = None, custom_args: Mapping[str, str] | None = None) -> None:
+    """Ingest one micro-batch of requests into ``out_dir`` (and the summary).
+
+    ``custom_args`` (payload key to type) are stored with each event in columns of their own.
+    """
     from tallyhook.plans.ingestion import ingest_outputs
 
     spark = batch.sparkSession
@@ -59,8 +65,10 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
         return
     if not written:
         start = _start_id(spark, out_dir, batch_id, base_id)
-        out = ingest_outputs(batch, start, extra_keys)
-        write_batch(out["events"].select(*INCOMING_COLUMNS), events_dir, batch_id)
+        custom_args = custom_args or {}
+        out = ingest_outputs(batch, start, tuple(custom_args))
+        arguments = [typed_argument(F.col(name), kind).alias(name) for name, kind in custom_args.items()]
+        write_batch(out["events"].select(*INCOMING_COLUMNS, *arguments), events_dir, batch_id)
         stored = spark.read.parquet(committed_batches(spark, events_dir)[batch_id])
         last = stored.agg(F.coalesce(F.max("event_id"), F.lit(start)).alias("last_event_id"))
         write_batch(last, table_path(out_dir, "last_event_id"), batch_id)
@@ -73,9 +81,10 @@ def ingest_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, base_id: i
 
 
 def start_ingest_stream(requests: DataFrame, out_dir: str, checkpoint: str, base_id: int,
-                        summary_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+                        summary_dir: str | None = None, available_now: bool = True,
+                        custom_args: Mapping[str, str] | None = None) -> StreamingQuery:
     writer = (requests.writeStream
-              .foreachBatch(lambda df, bid: ingest_micro_batch(df, bid, out_dir, base_id, summary_dir))
+              .foreachBatch(lambda df, bid: ingest_micro_batch(df, bid, out_dir, base_id, summary_dir, custom_args))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhook.operators.summary import countable_filter, merge_summary, summarize_rows
 from tallyhook.schemas import INCOMING_SCHEMA, SUMMARY_SCHEMA, SUMMARY_COLUMNS
-from tallyhook.sources.sinks import committed_batches, last_epoch, latest_version, read_versioned, write_batch, write_version
+from tallyhook.sources.sinks import committed_batches, last_epoch, latest_version, open_batches, read_versioned, write_batch, write_version
 
 # Micro-batches that may pile up beside the whole version before they are folded into it.
 FOLD_EVERY = 50
@@ -47,12 +47,6 @@ def seed_summary(spark: SparkSession, summary_dir: str, initial: DataFrame | Non
                   summary_dir)
 
 
-def _open_batches(spark: SparkSession, summary_dir: str) -> dict[int, str]:
-    """Paths of the micro-batches that the newest whole version does not hold."""
-    folded = last_epoch(spark, summary_dir)
-    return {b: path for b, path in committed_batches(spark, summary_dir).items() if folded is None or b > folded}
-
-
 def is_counted(spark: SparkSession, summary_dir: str, batch_id: int) -> bool:
     """Whether the summary already holds this micro-batch."""
     folded = last_epoch(spark, summary_dir)
@@ -66,7 +60,7 @@ def add_batch_to_summary(batch: DataFrame, batch_id: int, summary_dir: str, incl
     if is_counted(spark, summary_dir, batch_id):
         return
     write_batch(summarize_rows(batch.filter(countable_filter(include_tests)), with_first_id=True), summary_dir, batch_id)
-    waiting = _open_batches(spark, summary_dir)
+    waiting = open_batches(spark, summary_dir)
     if len(waiting) >= fold_every:
         write_version(_added_up(spark, summary_dir), summary_dir, epoch=max(waiting))
 
@@ -74,7 +68,7 @@ def add_batch_to_summary(batch: DataFrame, batch_id: int, summary_dir: str, incl
 def _added_up(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The whole version with all later micro-batches merged in."""
     whole = spark.read.parquet(latest_version(spark, summary_dir))
-    waiting = _open_batches(spark, summary_dir)
+    waiting = open_batches(spark, summary_dir)
     return merge_summary(whole, spark.read.parquet(*waiting.values())) if waiting else whole
 
 
