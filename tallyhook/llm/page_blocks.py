@@ -24,9 +24,13 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 ENDS = {"p": frozenset("p div ul ol li table section article aside header footer nav form h1 h2 h3 h4 h5 h6 pre blockquote".split()),
         "li": frozenset(["li"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
         "option": frozenset(["option"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"])}
+# Every part takes all it can and gives nothing back, and a tag without an end stops at the next tag or
+# with the page, so that broken pages take no longer than others.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+"
+_HIDDEN = r"(?:" + HIDDEN.replace(" ", "|") + r")(?=[\s/>])"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<{_HIDDEN}{_ATTRIBUTES}(?<=/)>|<((?>{_HIDDEN})){_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s<>/]*+)({_ATTRIBUTES})(?:>|(?=<)|\Z)|([^<]++|<)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -141,10 +145,16 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
             return f"<{tag}{names}>{prose(25)}</{tag}>"
         return f"<{tag}{names}>" + "".join(block(pick(["p", "p", "h3", "div", "li"]), 40, False) for _ in range(random.integers(1, 5))) + f"</{tag}>"
 
-    before = "".join(other(pick(["nav", "header", "div", "div", "form", "aside"])) for _ in range(random.integers(0, 5)))
+    short = random.random() < 0.25  # a single link or line above a few lines of text
+    if short:
+        labels.append(False)
+        line = pick([f"<a href=/>{word().capitalize()}</a>"] * 3 + [word().capitalize()])
+        before = pick([f"<nav>{line}</nav>", f"<header>{line}</header>", f'<div class="{pick(ASIDE["nav"].split())}">{line}</div>'])
+    else:
+        before = "".join(other(pick(["nav", "header", "div", "div", "form", "aside"])) for _ in range(random.integers(0, 5)))
     tag, names = pick([("article", ""), ("article", ""), ("main", ""), ("div", f' class="{pick(MAIN)}"'), ("section", f' id="{pick(MAIN)}"')])
     body = [block(pick(["h1", "h1", "h2"]), 14, True)] if random.random() < 0.9 else []
-    for _ in range(random.integers(0, 14)):
+    for _ in range(random.integers(0, 4 if short else 14)):
         if random.random() < 0.06:
             body.append(other(pick(["div", "aside", "form"])))
         body.append(block(pick(["p"] * 9 + ["h2", "h3", "li", "blockquote", "pre", "td", "figcaption", "dd"]), pick([4, 30, 120]), True))
