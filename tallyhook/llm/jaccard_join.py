@@ -19,14 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhook.llm.components import connected_components
-from tallyhook.llm.regions import similar_sets
+from tallyhook.llm.regions import links_in_regions
 from tallyhook.llm.text_arrays import mix, shingle_hashes, text_slices, word_hashes
 from tallyhook.session import materialize
 from tallyhook.sources.tables import read_table
 
 NODE_BITS = 24
-# The most shingles and documents of a region that are compared with as many others in one task.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 2048
 
 
 class _Sets:
@@ -130,25 +128,7 @@ def similar_links(documents: DataFrame, named: DataFrame, n: int, percent: int)
         .select("node", "n_shingles", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))).alias("anchor"))
         .select("node", "n_shingles", "anchor.met", F.col("anchor.shingle").alias("anchor")), "shared-anchors")
 
-    # The text that others were copied from shares most shingles with them.
-    crowding = shared.groupBy("node").agg(F.sum("met").alias("crowding"))
-    centres = shared.join(crowding, "node").groupBy("anchor").agg(F.max(F.struct("crowding", "node")).getField("node").alias("region"))
-    regions = materialize(shared.join(centres, "anchor").select("region", "node", "n_shingles").distinct(), "regions")
-
-    # A region too large for one task is cut into blocks, and each pair of blocks is a task.
-    blocks = regions.groupBy("region").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = (regions.join(blocks, "region").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node"))
-
-    def link(table: pa.Table) -> pa.Table:
-        names, lists = table.column("node").to_pylist(), table.column("shingles").combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        links = similar_sets(lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), percent)
-        return pa.table({"a": pa.array([names[x] for x, _ in links], pa.binary()), "b": pa.array([names[y] for _, y in links], pa.binary())})
-
-    return dealt.join(sets, "node").groupBy("region", "low", "high").applyInArrow(link, "a binary, b binary")
+    return links_in_regions(shared, sets, percent)
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

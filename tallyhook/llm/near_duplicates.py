@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhook.llm.components import connected_components
+from tallyhook.llm.regions import links_in_regions
 from tallyhook.llm.text_arrays import shingle_hashes, text_slices, word_hashes
 from tallyhook.session import materialize
 from tallyhook.sources.tables import read_table
 
 CHUNKS, LANES, BITS = 16, 6, 10
 VALUES = CHUNKS * LANES
-SKETCH = VALUES // 32  # columns with the lowest two bits of 32 values each
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, VALUES, dtype=np.uint32)
@@ -63,7 +63,7 @@ def _rows_of(batch: pa.RecordBatch, n: int):
 
 def signatures(documents: DataFrame, n: int) -> DataFrame:
     """doc_id, n_shingles (distinct), set_digest and the signature of every document."""
-    names = [f"s{k}" for k in range(CHUNKS)] + [f"z{k}" for k in range(SKETCH)]
+    names = [f"s{k}" for k in range(CHUNKS)]
 
     def sign(batches):
         for batch in batches:
@@ -71,14 +71,13 @@ def signatures(documents: DataFrame, n: int) -> DataFrame:
             for first, end, hashes, counts in _rows_of(batch, n):
                 ends = np.cumsum(counts)
                 filled = np.flatnonzero(counts)
-                values = np.zeros((end - first, CHUNKS + SKETCH), np.int64)
+                values = np.zeros((end - first, CHUNKS), np.int64)
                 if len(filled):
                     short, starts = (hashes >> np.uint64(32)).astype(np.uint32), (ends - counts)[filled]
                     for k in range(VALUES):
                         least = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], starts)
                         value = (least * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
                         values[filled, k // LANES] |= value.astype(np.int64) << BITS * (k % LANES)
-                        values[filled, CHUNKS + k // 32] |= (value & 3).astype(np.int64) << 2 * (k % 32)
                 signs.append(values)
                 for row in range(end - first):
                     own = np.unique(hashes[ends[row] - counts[row]:ends[row]])
@@ -114,23 +113,6 @@ def shingle_sets(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _bits_apart():
-    """In how many bits the sketches of rows ``x`` and ``y`` differ."""
-    return sum(F.bit_count(F.col(f"x.z{k}").bitwiseXOR(F.col(f"y.z{k}"))) for k in range(SKETCH))
-
-
-def sketch_bound(percent: int, miss: float = 1e-6) -> int:
-    """The number of differing sketch bits that a pair of this similarity exceeds with chance ``miss`` at most."""
-    p = 1 - percent / 100
-    chances = [comb(VALUES, m) * p**m * (1 - p) ** (VALUES - m) for m in range(VALUES + 1)]
-    beyond = 1.0
-    for r in range(2 * VALUES):
-        beyond -= sum(q * comb(2 * m, r) / 4**m for m, q in enumerate(chances))
-        if beyond <= miss:
-            return r
-    return 2 * VALUES
-
-
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles overlap by ``percent`` or more.
 
@@ -144,52 +126,25 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     that repeat a doc_id count as one document.  A row without doc_id takes the
     component of documents with an equal set and is kept when there is none.
 
-    Work for copies stays linear: equal sets share one node, and each lookup key
-    compares its documents with the most central of them only, in rounds, for as
-    long as these at least halve the keys whose documents are in several
-    components.  Among the rest every pair within the signature distance is
-    compared.  Every link is confirmed on the whole sets.
+    Equal sets share one node.  Documents that share a lookup key are compared on their whole
+    sets where they meet (:func:`tallyhook.llm.regions.links_in_regions`), so pairs that turn out
+    not to be similar are never written.
     """
     signed = materialize(signatures(documents, n), "signatures")
     nodes = signed.filter("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
     one_each = (signed.filter("n_shingles > 0 and doc_id is not null")
                 .join(nodes.select("set_digest", F.col("node").alias("doc_id")), ["set_digest", "doc_id"])
                 .drop("set_digest").withColumnRenamed("doc_id", "node").dropDuplicates(["node"]))
-    one_each = materialize(one_each, "signature-nodes")
 
     keys = F.array(*(F.xxhash64(F.lit(i), F.col(f"s{chunk}").bitwiseAND(F.lit(mask)))
                      for i, (chunk, mask) in enumerate(chunk_masks(distance_bound(percent, 0.01)))))
-    looked_up = one_each.select("node", F.explode(keys).alias("key"))
-    shared = looked_up.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    found = materialize(looked_up.join(shared.select("key"), "key"), "shared-keys")
-
-    members = found.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize(shingle_sets(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                                    .join(members, "doc_id"), n), "shingle-sets")
-    links, groups, before = None, None, None
-    while True:
-        rest = materialize(_open_keys(found, groups), "open-keys")
-        size = rest.count()
-        if before is not None and (not size or 2 * size > before):
-            break
-        before = size
-        centres = rest.join(_crowding(rest), "node").groupBy("key").agg(
-            F.max(F.struct("crowding", "node")).getField("node").alias("centre"))
-        stars = (rest.join(centres, "key").filter("node <> centre")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        more = materialize(_confirmed(stars, sets, percent), "star-links")
-        links = more if links is None else links.union(more)
-        groups = materialize(connected_components(links), "star-groups")
-
-    # What is left is compared pair by pair.
-    rest = rest.join(one_each.select("node", "n_shingles", *(f"z{k}" for k in range(SKETCH))), "node")
-    x, y = rest.alias("x"), rest.alias("y")
-    pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                    & (_bits_apart() <= sketch_bound(percent)))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    groups = connected_components(links.union(_confirmed(pairs, sets, percent)))
+    looked_up = materialize(one_each, "signature-nodes").select("node", "n_shingles", F.explode(keys).alias("anchor"))
+    several = looked_up.groupBy("anchor").agg(F.count("*").alias("met")).filter("met > 1")
+    shared = materialize(looked_up.join(several, "anchor"), "shared-keys")
+
+    members = shared.select(F.col("node").alias("doc_id")).distinct()
+    sets = materialize(shingle_sets(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id"), n), "shingle-sets")
+    groups = connected_components(links_in_regions(shared, sets, percent))
 
     component = nodes.join(groups, "node", "left").select("set_digest", F.coalesce("component", "node").alias("found"))
     return (signed.select("doc_id", "n_shingles", "set_digest").join(component, "set_digest", "left")
@@ -197,34 +152,6 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
-def _open_keys(found: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The lookup keys whose documents are in more than one component, with those components."""
-    if groups is None:
-        return found.withColumn("component", F.col("node"))
-    grouped = found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    return grouped.join(several.select("key"), "key")
-
-
-def _crowding(rest: DataFrame) -> DataFrame:
-    """How many documents each document meets over all its keys.
-
-    The text that others were copied from meets most, as its values are the ones
-    that the copies share.
-    """
-    sizes = rest.groupBy("key").agg(F.count("*").alias("met"))
-    return rest.join(sizes, "key").groupBy("node").agg(F.sum("met").alias("crowding"))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets overlap enough."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(b, "b").join(a, "a").withColumn("both", both)
-            .filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b"))
-
-
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the stored documents: three-word shingles, 85 percent overlap."""
     return near_duplicates(read_table(spark, base_dir, "documents"), n=3, percent=85)

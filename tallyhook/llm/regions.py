@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhook.session import materialize
 
 LEAF, PIVOTS, COLUMNS = 256, 8, 2048
+# The most shingles and documents of a region that are compared with as many others in one task.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 2048
 
 
 def _overlaps(tokens: np.ndarray, owners: np.ndarray, sets: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -68,3 +75,32 @@ def similar_sets(tokens: np.ndarray, owners: np.ndarray, percent: int, leaf: int
         for first in range(0, len(region), leaf):
             join(region[first:first + leaf], region[first:])
     return links
+
+
+def links_in_regions(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar sets which have an anchor in common.
+
+    ``shared`` has anchor, node, n_shingles and met (how many nodes the anchor has), ``sets`` has
+    node and shingles.  Anchors with the same most central node make one region.  Every link is
+    found on whole sets, and no more links than nodes leave a region.
+    """
+    # The text that others were copied from shares most anchors with them.
+    crowding = shared.groupBy("node").agg(F.sum("met").alias("crowding"))
+    centres = shared.join(crowding, "node").groupBy("anchor").agg(F.max(F.struct("crowding", "node")).getField("node").alias("region"))
+    regions = materialize(shared.join(centres, "anchor").select("region", "node", "n_shingles").distinct(), "regions")
+
+    # A region too large for one task is cut into blocks, and each pair of blocks is a task.
+    blocks = regions.groupBy("region").agg(
+        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    dealt = (regions.join(blocks, "region").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node"))
+
+    def link(table: pa.Table) -> pa.Table:
+        nodes, lists = table.column("node").combine_chunks(), table.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        links = np.array(similar_sets(lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes.take(pa.array(links[:, 0])), "b": nodes.take(pa.array(links[:, 1]))})
+
+    kind = regions.schema["node"].dataType.simpleString()
+    return dealt.join(sets, "node").groupBy("region", "low", "high").applyInArrow(link, f"a {kind}, b {kind}")

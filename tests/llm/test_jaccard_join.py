@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyhook.llm import jaccard_join
+from tallyhook.llm import regions
 from tallyhook.llm.jaccard_join import similar_documents
 from tallyhook.llm.regions import similar_sets
 
@@ -43,7 +43,7 @@ def made_up_texts(rng):
 @pytest.mark.parametrize("n,percent,block", [(3, 90, None), (3, 90, 16), (5, 80, None)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, n, percent, block):
     if block:
-        monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+        monkeypatch.setattr(regions, "BLOCK_DOCUMENTS", block)
     texts = made_up_texts(random.Random(percent))
     want = roots([shingles(t, n) for t in texts], percent)
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id long, text string, node int, region string").repartition(4)
