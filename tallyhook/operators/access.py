@@ -68,11 +68,14 @@ def scope_instances(visible: DataFrame, requested: str | None) -> DataFrame:
 def user_mailing_report(summary: DataFrame, scope: DataFrame, start, end) -> DataFrame:
     """Each user's mailing report over their scope (user, instance), prefixed by user.
 
-    Mailing rows are computed once for all instances, then joined to the
-    scope by instance name (ignoring case and trailing spaces); totals are
-    per user.
+    Mailing rows are computed once for all instances.  Many users see the same
+    instances, so each distinct set of instances gets one report, which is then
+    joined to its users.  Names match ignoring case and trailing spaces.
     """
+    sets = (scope.groupBy("user").agg(F.array_sort(F.collect_set(name_key("instance"))).alias("_keys"))
+            .withColumn("_set", F.sha2(F.to_json("_keys"), 256)))
+    members = sets.groupBy("_set").agg(F.first("_keys").alias("_keys")).select("_set", F.explode("_keys").alias("_k"))
     mailings = pivot_mailings(summary, start, end, None)
-    s = scope.select("user", name_key("instance").alias("_k")).distinct()
-    per_user = mailings.join(s, name_key(mailings["instance"]) == s["_k"], "inner").drop("_k")
-    return report_levels(per_user, group_cols=["user"])
+    per_set = mailings.join(members, name_key(mailings["instance"]) == members["_k"], "inner").drop("_k")
+    report = report_levels(per_set, group_cols=["_set"])
+    return sets.select("user", "_set").join(report, "_set").drop("_set")

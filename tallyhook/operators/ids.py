@@ -38,14 +38,15 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str | Column], start:
     Range partitioning samples its input before the shuffle; with
     ``stage_input`` the input is written once first, so an expensive
     upstream plan is not computed twice (pass False when the input is a
-    cheap projection of already-written data).
+    cheap projection of already-written data).  There are as many ranges as
+    the written rows have splits, and at least ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     base = F.lit(start) if not isinstance(start, Column) else start
     if stage_input:
         df = materialize(df, "ids-input")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id().cast("long")
     tagged = materialize(

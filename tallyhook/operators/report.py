@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhook.functions.dates import day_end, day_start, month_before
 from tallyhook.functions.names import name_key
 from tallyhook.functions.numbers import pct_half_up
+from tallyhook.operators.ids import assign_consecutive_ids
 from tallyhook.schemas import REPORT_EVENTS, SUMMARY_COLUMNS
 
 PROD = "prod"
@@ -175,17 +176,9 @@ def mailing_report_summary_only(summary: DataFrame, start, end, instances: Insta
     return rep.select("level", "instance", "mailing_count", *REPORT_EVENTS, *RATE_COLUMNS)
 
 
-def order_report(report: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def order_report(report: DataFrame) -> DataFrame:
     """Display order: instances ascending, mailings newest id first, then the
     instance total; the grand total last.  Adds ``row_pos`` from 1.
-
-    The report holds one row per selected mailing, so numbering it in one
-    ordered window is bounded by the number of mailings, not events.
     """
-    from pyspark.sql.window import Window
-
-    g = list(group_cols)
-    order = [F.col("level") == 3, F.col("instance").asc(), F.col("level").asc(),
-             F.col("mailing_id").desc()]
-    w = Window.partitionBy(*g).orderBy(*order) if g else Window.orderBy(*order)
-    return report.withColumn("row_pos", F.row_number().over(w).cast("int"))
+    order = [(F.col("level") == 3).asc(), F.col("instance").asc(), F.col("level").asc(), F.col("mailing_id").desc()]
+    return assign_consecutive_ids(report, order, 0, id_col="row_pos").withColumn("row_pos", F.col("row_pos").cast("int"))

@@ -10,7 +10,7 @@ Raw event struct fields:
   pos   position in the request (0-based)
   text  key → value text (strings unescaped; other JSON values as compact JSON)
   strs  key → whether the JSON value was a string (null for form events: all text)
-  raw   the event's JSON text, or the whole form text
+  raw   the event's JSON text as received, or the whole form text
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from tallyhook.functions.text import url_decode_lenient
 JSON_TYPE = "application/json"
 # Strict JSON: no single quotes, no NaN/Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parts of a JSON text: each brace outside strings, what lies between braces, and a quote that
+# never closes.  Possessive, so that the matcher's stack doesn't grow with the text.
+BRACE_PARTS = r'(?s)[{}]|(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")++|"'
 
 
 def is_json_request() -> Column:
@@ -44,35 +47,52 @@ def request_kind() -> Column:
 
 
 def _json_parses() -> list[Column]:
-    """The parses of a JSON body: value texts, value kinds, and the body inside an array and an object.
+    """The parses of a JSON body: value texts, value kinds, and its parts.
 
     Parsing as ``array<map<...>>`` nulls the whole body when any element is
     not an object, which is exactly when the request is unusable.
     """
-    is_json = F.col("kind") == "json"
-    body = F.col("body")
+    body = F.when(F.col("kind") == "json", F.col("body"))
     return [
-        F.when(is_json, F.from_json(body, "array<map<string,string>>", JSON_OPTIONS)).alias("_jt"),
-        F.when(is_json, F.from_json(body, "array<map<string,variant>>", JSON_OPTIONS)).alias("_jv"),
-        F.when(is_json, F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", JSON_OPTIONS)).alias("_ja"),
-        F.when(is_json, F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "map<string,string>", JSON_OPTIONS)).alias("_jm"),
+        F.from_json(body, "array<map<string,string>>", JSON_OPTIONS).alias("_jt"),
+        F.from_json(body, "array<map<string,variant>>", JSON_OPTIONS).alias("_jv"),
+        F.regexp_extract_all(body, F.lit(BRACE_PARTS), F.lit(0)).alias("_parts"),
     ]
 
 
+def _object_spans(parts: Column) -> Column:
+    """Where each outermost object lies among the :data:`BRACE_PARTS` of a JSON text: first part and number of parts."""
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit(0).alias("first"),
+                     F.array().cast("array<struct<first:int,n:int>>").alias("spans"))
+
+    def step(s: Column, part: Column) -> Column:
+        at, opens, closes = s["at"] + 1, part == "{", part == "}"
+        span = F.struct(s["first"].alias("first"), (at - s["first"] + 1).alias("n"))
+        return F.struct(
+            at.alias("at"),
+            (s["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("depth"),
+            F.when(opens & (s["depth"] == 0), at).otherwise(s["first"]).alias("first"),
+            F.when(closes & (s["depth"] == 1), F.concat(s["spans"], F.array(span))).otherwise(s["spans"]).alias("spans"))
+
+    return F.aggregate(parts, start, step, lambda s: s["spans"])
+
+
 def _json_events() -> Column:
     """Array of raw event structs of a JSON body; null when the body is not usable."""
-    texts, kinds, raws = F.col("_jt"), F.col("_jv"), F.try_element_at("_ja", F.lit(1))
-    # The parser stops after the first value.  Inside an array and inside an object
-    # the body must be exactly one value, whatever bracket may follow it.
-    alone = F.coalesce((F.size("_ja") == 1) & (F.size("_jm") == 1), F.lit(False))
-    usable = (texts.isNotNull() & (F.size(texts) > 0) & alone
+    texts, kinds, spans, parts = F.col("_jt"), F.col("_jv"), F.col("_spans"), F.col("_parts")
+    # The parser stops after the first value, so what follows the last event is checked here:
+    # it must be one part, the closing bracket.
+    last = F.try_element_at(spans, F.lit(-1))
+    alone = ((F.size(spans) == F.size(texts)) & (last["first"] + last["n"] == F.size(parts))
+             & F.try_element_at(parts, F.lit(-1)).rlike(r"\A[ \t\r\n]*\][ \t\r\n]*\z"))
+    usable = (texts.isNotNull() & (F.size(texts) > 0) & F.coalesce(alone, F.lit(False))
               & ~F.exists(texts, lambda m: m.isNull()))
     events = F.transform(texts, lambda m, i: F.struct(
         i.alias("pos"),
         last_wins(m).alias("text"),
         F.transform_values(last_wins(F.try_element_at(kinds, i + 1)),
                            lambda k, v: F.schema_of_variant(v) == F.lit("STRING")).alias("strs"),
-        F.try_element_at(raws, i + 1).alias("raw")))
+        F.array_join(F.slice(parts, F.try_element_at(spans, i + 1)["first"], F.try_element_at(spans, i + 1)["n"]), "").alias("raw")))
     return F.when(usable, events)
 
 
@@ -135,6 +155,7 @@ def request_events(requests: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "form", form_entries(form_text())).alias("_form"))
     events = (F.when(F.col("kind") == "json", _json_events())
               .when(F.col("kind") == "form", _form_events()))
+    staged = staged.withColumn("_spans", _object_spans(F.col("_parts")))
     return staged.select("request_id", "received_at", "method", "content_type", "body",
                          "query_string", "kind", events.alias("events"))
 

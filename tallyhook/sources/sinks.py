@@ -253,8 +253,9 @@ def export_report_csv(report: DataFrame, path: str, labels: dict | None = None)
 
     Columns: tenant, mailing id, submission date (MM-dd-yy), category and the
     nine counts.  Instance totals are labelled in the category column, the
-    grand total in the tenant and mailing id columns.  An empty report writes
-    nothing.  Returns the exported rows (in display order) as written.
+    grand total in the tenant and mailing id columns.  A long report takes
+    several files, each with the header, whose names sort in display order.  An
+    empty report writes nothing.  Returns the exported rows in display order.
     """
     from tallyhook.operators.report import order_report
     from tallyhook.schemas import REPORT_EVENTS
@@ -269,9 +270,8 @@ def export_report_csv(report: DataFrame, path: str, labels: dict | None = None)
         F.date_format("submitted_at", "MM-dd-yy").alias(headers["date"]),
         F.when(level == 0, F.col("category")).otherwise(F.lit(lab["all_mailings"])).alias(headers["category"]),
         *[F.col(t).alias(headers[t]) for t in REPORT_EVENTS])
-    # The report has one row per mailing; one ordered file keeps display order.
     out = rows.orderBy("row_pos").drop("row_pos")
     if out.limit(1).count() == 0:
         return out
-    out.coalesce(1).write.mode("errorifexists").option("header", True).option("emptyValue", "").option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("emptyValue", "").option("escape", '"').csv(path)
     return out

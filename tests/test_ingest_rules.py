@@ -144,6 +144,19 @@ def test_raw_readers(requests):
     assert set(k for k, _ in forms) == {9, 14}
 
 
+def test_event_text_is_kept_as_received(spark):
+    """Made-up bodies with odd spacing, numbers, nesting and braces inside strings; some with text after the array."""
+    parts = ['{ "event" : "opn", "n": 1.50, "m":1e5 }', '{"a":{"b":[{"c":"}"}]},"q":"\\"{[","event":"x"}', "{}", '{"e":"\u00e9\\u00e9\\\\"}']
+    good = " [" + " ,\n".join(parts) + "\t] "
+    bad = [good + x for x in ("]", "}", "[", "{", "{}", '"', '"]', "x", "[{}]", '"a"')] + [good.strip()[:-1], good.replace("[", "{", 1)]
+    rows = [(i, T0, "POST", J, body, None) for i, body in enumerate([good, *bad])]
+    requests = spark.createDataFrame(rows, REQUESTS_SCHEMA)
+    read = {(r.request_id, r.pos): r.raw_json for r in read_json_batches(requests).collect()}
+    assert read == {(0, pos): part for pos, part in enumerate(parts)}
+    kept = {(r.request_id, r.pos): r.raw for r in ing.reject_quarantine(ing.cleaned_requests(requests)).collect()}
+    assert kept == read | {(i, None): body for i, body in enumerate(bad, 1)}
+
+
 def test_quarantine(cleaned_reqs):
     q = {(r.request_id, r.pos): r.reason for r in ing.reject_quarantine(cleaned_reqs).collect()}
     assert q[(1, None)] == "bad_body" and q[(4, None)] == "bad_method"
