@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhook.llm.run_merge import front_code, merge_runs
 from tallyhook.llm.text_arrays import mix, powers, prefix_hashes, text_slices
@@ -188,14 +189,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return whole.union(partly).groupBy("doc", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove from each text all bytes of passages of ``length`` bytes that start anywhere else too.
 
-    ``documents`` has doc_id and text; other columns are ignored.  Every
+    ``documents`` has doc_id and text; other columns count only in ``keep``.  Every
     occurrence goes, also within one text, and overlapping ones count; passages
     never cross texts and are judged on the input.  Returns doc_id, n_bytes,
-    n_removed, n_spans (maximal removed runs), kept_sha256 and kept_text (without
-    characters that a removal cuts in two).
+    n_removed, n_spans (maximal removed runs), kept_sha256, kept_text (without
+    characters that a removal cuts in two) and the columns ``keep`` of each row.
 
     Null texts are empty; texts shorter than ``length`` stay as they are.  A
     repeated row is another occurrence of its whole text.  ``length`` is at least
@@ -203,7 +204,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"),
-                             F.xxhash64(text).alias("text_hash"), text.alias("text"))
+                             F.xxhash64(text).alias("text_hash"), text.alias("text"), *keep)
     spans = repeated_spans(texts.select("doc", "text_hash", "text"), length)
 
     def remove(batches):
@@ -222,12 +223,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
                 rows.append((len(data), len(data) - len(left), runs, sha256(left).hexdigest(),
                              "".join(k.decode(errors="ignore") for k in kept)))
             columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, types))], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, types)), *map(batch.column, keep)],
+                                             names=[*names, *keep])
 
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-    return texts.join(spans, ["doc", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    plain = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return texts.join(spans, ["doc", "text_hash"], "left").select("doc_id", "text", "spans", *keep).mapInArrow(
+        remove, StructType([*plain, *(texts.schema[c] for c in keep)]))
 
 
 def remove_repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:

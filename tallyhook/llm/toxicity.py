@@ -8,7 +8,9 @@ a linear machine, whose weights fold into one table of three-letter values: scor
 a word is a sum of look-ups.
 
 Labels mark whole texts, of which most words are harmless.  Training starts from the
-words that only toxic texts have and narrows them to each text's worst few.
+words that only toxic texts have and narrows them to each text's worst few.  It looks
+at up to ``MOST_WORDS`` words of each kind: the most frequent suspects, and harmless
+ones drawn at random.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyhook.sources.tables import read_table
 
 LETTERS, SPAN, DECAY, WIDTH, WORST, THRESHOLD = 41, 8, 0.6, 24, 3, 0.3
+MOST_WORDS = 8_000
 TRIPLES = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _NORMS = np.sqrt([max(1e-9, sum(DECAY ** (2 * k) * max(0, n - k) for _, k in TRIPLES)) for n in range(WIDTH + 1)])
 #: Digits and signs that stand for letters.
@@ -99,9 +103,9 @@ class ToxicWords:
         random, known = np.random.default_rng(seed), set(clean)
         bad = [sorted(w - known) for w in bad]
         counts = Counter(x for w in bad for x in w)
-        harmless = [clean[i] for i in random.permutation(len(clean))[:8_000]]
+        harmless = [clean[i] for i in random.permutation(len(clean))[:MOST_WORDS]]
         for _ in range(4):
-            suspects = [w for w, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:8_000]]
+            suspects = [w for w, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:MOST_WORDS]]
             if not suspects:
                 break
             half = landmarks // 2
@@ -162,8 +166,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicWor
     return ToxicWords([r.text or "" for r in rows], [int(r.toxic) for r in rows])
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicWords) -> DataFrame:
-    """doc_id and the toxicity ``score`` (0 to 1) of every whole text.
+def toxicity_scores(documents: DataFrame, model: ToxicWords, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row and the toxicity ``score`` (0 to 1) of its whole text.
 
     Null and empty texts score like texts of harmless words.  Repeated rows score
     alike, and without toxic or without other labelled texts every score is 0.
@@ -179,9 +183,10 @@ def toxicity_scores(documents: DataFrame, model: ToxicWords) -> DataFrame:
                     known.clear()
                 texts = [t or "" for t in batch.column("text").slice(first, 500).to_pylist()]
                 scores += map(machine.probability, machine.worst(texts, known))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(scores, pa.float64())], names=[*keep, "score"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+    rows = documents.select(*keep, *{"text"}.difference(keep))
+    return rows.mapInArrow(score, StructType([*(rows.schema[c] for c in keep), StructField("score", DoubleType())]))
 
 
 def held_out(doc_id="doc_id"):
@@ -194,4 +199,4 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents")
     model = train(documents, read_table(spark, base_dir, "labels").filter(~held_out()))
     return toxicity_scores(documents, model).select(
-        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
