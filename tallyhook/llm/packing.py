@@ -23,6 +23,7 @@ from tallyhook.session import materialize
 from tallyhook.sources.tables import read_table
 
 GROUP = 10_000
+#: The search ends after this many sequences in a row that could not be emptied.
 PATIENCE = 3
 
 
@@ -94,7 +95,7 @@ def _exchange(giver: list[int], taker: list[int], room: int, lengths: list[int])
 
 
 def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Empty the least filled bins into the others, one after the other, while that works."""
+    """Empty the least filled bins into the others, one after the other, until ``PATIENCE`` of them in a row resist."""
     fill = [sum(lengths[i] for i in b) for b in bins]
     least = -(-sum(lengths) // size)
     order = sorted((b for b in range(len(bins)) if fill[b] < size), key=fill.__getitem__)

@@ -9,6 +9,8 @@ import numpy as np
 # How byte-level BPE cuts text into pieces before merging bytes within each piece.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID = np.dtype("<u4")
+#: Stands for one token of its own, numbered after all others.
+END_MARK = "<|endoftext|>"
 
 
 class _Uneven(Exception):
@@ -28,7 +30,7 @@ class TokenBytes(dict):
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
         self._most_words = most_words
 
     def _encode(self, text: str) -> bytes:
@@ -43,7 +45,9 @@ class TokenBytes(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
-        """The ids of a whole text, special tokens' strings taken as ordinary text."""
+        """The ids of a whole text, in which ``END_MARK`` is one token."""
+        if END_MARK in text:
+            return np.array(self._encoding.encode(text, allowed_special="all"), ID).tobytes()
         first, *rest = text.split(" ")
         try:
             if first[-1:].isspace():

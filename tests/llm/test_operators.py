@@ -158,11 +158,11 @@ def test_mix_meets_targets(spark, docs, rows):
         assert all(r.taken == r.size * r.copies and r.copies <= 3 for r in own)
 
 
-def test_packing_keeps_every_token(docs, rows):
+def test_packing_keeps_every_token(spark, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    got = packing.pack_documents(docs).collect()
+    rows = rows + [(1000, "one  <|endoftext|> two<|endoftext|>", None, None, 0, "", "", "")]
+    got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     per_doc, per_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for r in got:
         per_doc[r.doc_id].append(r)
