@@ -78,7 +78,10 @@ def classify_quality(documents: DataFrame, labels: DataFrame, site: str = "sourc
                                             F.col(section).cast("string").alias("section"), *(c.alias(k) for k, c in rates.items())), "rates")
     labels = labels.filter("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("label"))
     labelled = measured.join(labels, "doc_id", "left")
-    sample = labelled.filter("label is not null").orderBy(F.xxhash64("doc_id")).limit(most).select("label", *rates).collect()
+    usable, order = labelled.filter("label is not null"), F.xxhash64("doc_id")
+    # Hashes are even, so twice the share wanted holds enough rows, and no partition sends more than its part of them.
+    highest = min(2**63 - 1, int(2**64 * 2 * most / max(1, usable.count())) - 2**63)
+    sample = usable.filter(order <= F.lit(highest)).orderBy(order).limit(most).select("label", *rates).collect()
     data = np.array([list(r) for r in sample], float).reshape(-1, len(rates) + 1)
     mean = float(data[:, 0].mean()) if len(data) else 0.5
     weights = fit_logistic(data[:, 1:], data[:, 0]) if 0 < mean < 1 else np.append(np.zeros(len(rates)), 30.0 * (2 * mean - 1))
