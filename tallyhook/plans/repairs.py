@@ -16,9 +16,9 @@ from tallyhook.operators import repair
 from tallyhook.operators.ids import max_id
 from tallyhook.operators.summary import merge_summary, summarize
 from tallyhook.schemas import INCOMING_COLUMNS
-from tallyhook.plans.store import append_rows, change_archive, stored_table, write_table
+from tallyhook.plans.store import append_rows, change_archive, months_of, stored_table, write_table
 from tallyhook.session import apply_job_settings, materialize, work_dir
-from tallyhook.sources.sinks import commit_all, rewrite_affected_files
+from tallyhook.sources.sinks import commit_all, rewrite_folders
 from tallyhook.sources.tables import read_table, table_path
 
 WINDOW_START = "2023-10-01 00:00:00"
@@ -34,9 +34,9 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _stored(spark: SparkSession, base_dir: str, store_dir: str, name: str) -> DataFrame:
+def _stored(spark: SparkSession, base_dir: str, store_dir: str, name: str, months: tuple[str, str] | None = None) -> DataFrame:
     apply_job_settings(spark)
-    return stored_table(spark, base_dir, store_dir, name)
+    return stored_table(spark, base_dir, store_dir, name, months)
 
 
 def _archived(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def extract_processed_window_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def purge_window(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
-    """Remove the window from the store's archive, rewriting only the files that hold it; returns the archive."""
+    """Remove the window from the store's archive, rewriting only the months that hold it; returns the archive."""
     pending: list = []
-    change_archive(_stored(spark, base_dir, store_dir, "archive"), store_dir, pending, drop=repair.in_window(start, end))
+    change_archive(_stored(spark, base_dir, store_dir, "archive"), store_dir, pending, window=(start, end))
     commit_all(spark, pending)
     return _stored(spark, base_dir, store_dir, "archive")
 
@@ -61,7 +61,8 @@ def purge_processed_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _window_rows(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
-    archive, messages, instances = (_stored(spark, base_dir, store_dir, name) for name in ("archive", "messages", "instances"))
+    archive = _stored(spark, base_dir, store_dir, "archive", months_of(start, end))
+    messages, instances = (_stored(spark, base_dir, store_dir, name) for name in ("messages", "instances"))
     return repair.extract_processed_window(arc.archived_events(archive, messages, instances), start, end)
 
 
@@ -77,12 +78,12 @@ def move_processed_window(spark: SparkSession, base_dir: str, store_dir: str, st
     Unless the purge removes exactly the copied rows, :class:`repair.WindowCountMismatch`
     is raised and nothing is committed.
     """
-    archive = _stored(spark, base_dir, store_dir, "archive")
+    archive = _stored(spark, base_dir, store_dir, "archive", months_of(start, end))
     copy = _window_rows(spark, base_dir, store_dir, start, end)
     _refuse_unless_all_copied(archive, copy, start, end)
     pending: list = []
     moved = write_table(copy, store_dir, "moved_window", pending)
-    change_archive(archive, store_dir, pending, drop=repair.in_window(start, end))
+    change_archive(archive, store_dir, pending, window=(start, end))
     commit_all(spark, pending)
     return moved
 
@@ -106,13 +107,14 @@ def reprocessed_rows(spark: SparkSession, base_dir: str, store_dir: str, start,
 def reprocess_archived_window(spark: SparkSession, base_dir: str, store_dir: str, start, end) -> DataFrame:
     """Move a window from the store's archive back into its incoming under new ids, and count it into its
     summary; commits all or nothing."""
-    archive, incoming, summary = (_stored(spark, base_dir, store_dir, name) for name in ("archive", "incoming", "summary"))
+    archive = _stored(spark, base_dir, store_dir, "archive", months_of(start, end))
+    incoming, summary = (_stored(spark, base_dir, store_dir, name) for name in ("incoming", "summary"))
     rows = materialize(reprocessed_rows(spark, base_dir, store_dir, start, end), "reprocessed")
     _refuse_unless_all_copied(archive, rows, start, end)
     pending: list = []
     append_rows(incoming, rows, store_dir, "incoming", pending)
     write_table(merge_summary(summary, summarize(rows)), store_dir, "summary", pending)
-    change_archive(archive, store_dir, pending, drop=repair.in_window(start, end))
+    change_archive(archive, store_dir, pending, window=(start, end))
     commit_all(spark, pending)
     return rows
 
@@ -138,10 +140,10 @@ def rekey_stranded(spark: SparkSession, base_dir: str, store_dir: str, lo: int,
     copies = (incoming.join(id_map.select(F.col("old_event_id").alias("event_id"), "new_event_id"), "event_id")
               .withColumn("event_id", F.col("new_event_id")))
     append_rows(incoming, copies, store_dir, "incoming", pending)
-    # Detail rows move to their new ids in one commit; only files holding them are rewritten.
+    # Detail rows move to their new ids in one commit; only id ranges holding them are rewritten.
     keys = id_map.select(F.col("old_event_id").alias("event_id"), "event_type")
     moved = repair.remap_detail_ids(details.join(keys, ["event_id", "event_type"], "left_semi"), id_map)
-    rewrite_affected_files(details, table_path(store_dir, "event_details"), drop_keys=keys,
+    rewrite_folders(details, table_path(store_dir, "event_details"), drop_keys=keys,
                            on=["event_id", "event_type"], add=moved, pending=pending)
     write_table(id_map.agg(F.coalesce(F.max("new_event_id") + 1, F.lit(next_id)).alias("next_id")), store_dir, "next_event_id", pending)
     commit_all(spark, pending)

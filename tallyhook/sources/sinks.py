@@ -10,9 +10,9 @@ Batch-partitioned tables (such as stored events written per micro-batch)
 keep one version series per batch id; rewriting a batch id commits a new
 version of that batch, replacing it for readers.
 
-Removing rows (purging a window, draining) commits a *manifest* version: the
-data files without removed rows are listed as they are, and only the files
-holding such rows are rewritten.
+Tables that lose rows are kept in folders by month of processing or range of
+event ids (:func:`folder_of`).  A change commits a *manifest* version, which lists
+folders: those that lose no rows stay as they are, the others are written anew.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import time
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +53,13 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-# A version id ending in this marker is a manifest: a list of data files,
+# A version id ending in this marker is a manifest: a list of folders,
 # some kept from earlier versions, instead of a folder of its own.
 _MANIFEST = "m"
+# Event ids that share a folder.
+FOLDER_IDS = 100_000_000
+# Listed for data that no change has sorted into folders yet.
+_UNSORTED = ""
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -152,36 +156,77 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{max(versions)}" if versions else None
 
 
-def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """Current state of a versioned table: the newest whole version and all later batches.
+def folder_of(columns: list[str]) -> Column:
+    """Name of the folder that a row belongs to: the month it was processed in, or else its range of event ids."""
+    if "dt_processed" in columns:
+        name = F.date_format("dt_processed", "yyyy-MM")
+    elif "event_id" in columns:
+        name = F.floor(F.col("event_id") / F.lit(FOLDER_IDS)).cast("string")
+    else:
+        name = F.lit(None).cast("string")
+    return F.coalesce(name, F.lit("none"))
 
-    Columns that a table has gained are null in files written before.
-    """
+
+def _listed(spark: SparkSession, table_dir: str) -> tuple[list[tuple[str, str]], T.StructType | None]:
+    """Folders (name, path) of the newest whole version and all later batches, and the schema if one is recorded."""
     batches, whole = open_batches(spark, table_dir), latest_version(spark, table_dir)
-    paths = [batches[b] for b in sorted(batches)]
+    folders, schema = [(_UNSORTED, batches[b]) for b in sorted(batches)], None
     if whole is not None and whole.endswith(_MANIFEST):
         version = whole.rsplit("/", 1)[1]
         lines = [r.value for r in spark.read.text(f"{table_dir}/_manifests/{version}.txt").collect()]
-        paths += [line for line in lines if not line.startswith("{")]
-        schema = schema or T.StructType.fromJson(json.loads(next(line for line in lines if line.startswith("{"))))
+        folders += [tuple(line.split("\t", 1)) for line in lines if not line.startswith("{")]
+        schema = T.StructType.fromJson(json.loads(next(line for line in lines if line.startswith("{"))))
     elif whole is not None:
-        paths.append(whole)
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {table_dir}")
+        folders.append((_UNSORTED, whole))
+    return folders, schema
+
+
+def _read_folders(spark: SparkSession, folders: list[tuple[str, str]], schema: T.StructType | None) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*paths)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*(path for _, path in folders))
+
+
+def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | None = None,
+                   months: tuple[str, str] | None = None) -> DataFrame:
+    """Current state of a versioned table: the newest whole version and all later batches.
+
+    Columns that a table has gained are null in files written before.  With ``months``
+    (first and last, as yyyy-MM) folders of other months are left out.
+    """
+    folders, recorded = _listed(spark, table_dir)
+    schema = schema or recorded
+    if not folders and schema is None:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return _read_folders(spark, _in_months(folders, months), schema)
 
 
-def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str], schema: T.StructType,
+def _in_months(folders: list[tuple[str, str]], months: tuple[str, str] | None) -> list[tuple[str, str]]:
+    return [f for f in folders if months is None or f[0] == _UNSORTED or months[0] <= f[0] <= months[1]]
+
+
+def table_folders(table: DataFrame, table_dir: str) -> list[tuple[str, str]]:
+    """Folders of a stored table; before its first version, where ``table``, the given one of that name, lies."""
+    folders, recorded = _listed(table.sparkSession, table_dir)
+    if folders or recorded is not None:
+        return folders
+    name, row = "/" + table_dir.rsplit("/", 1)[1], table.select(F.input_file_name()).first()
+    if row is None:
+        return []
+    # The scan gives file names as encoded URIs; readers take plain paths.
+    path = unquote(row[0])
+    return [(_UNSORTED, path[:path.rindex(name) + len(name)])]
+
+
+def write_manifest_version(spark: SparkSession, table_dir: str, folders: list[tuple[str, str]], schema: T.StructType,
                            pending: list | None = None) -> str:
-    """Commit a version made of existing data files (listed with the table's schema, not copied)."""
+    """Commit a version made of existing folders (listed with the table's schema, not copied)."""
     version = _new_version() + _MANIFEST
     fs, p = _hadoop_path(spark, f"{table_dir}/_manifests/{version}.txt")
     out = fs.create(p, False)
-    out.write(bytearray("\n".join([schema.json(), *files]).encode("utf-8")))
+    out.write(bytearray("\n".join([schema.json(), *map("\t".join, folders)]).encode("utf-8")))
     out.close()
-    # The files include those of all batches so far.
+    # The folders include those of all batches so far.
     epoch = max(committed_batches(spark, table_dir), default=None)
     if pending is not None:
         pending.append((table_dir, version, epoch))
@@ -190,50 +235,61 @@ def write_manifest_version(spark: SparkSession, table_dir: str, files: list[str]
     return f"{table_dir}/{version}"
 
 
-def rewrite_affected_files(table: DataFrame, table_dir: str, drop=None,
-                           drop_keys: DataFrame | None = None, on: list[str] | None = None,
-                           add: DataFrame | None = None, pending: list | None = None) -> DataFrame:
-    """Commit ``table`` without some rows, rewriting only the files that hold them.
+def _write_folders(rows: DataFrame, table_dir: str) -> list[tuple[str, str]]:
+    """Write rows into new folders by :func:`folder_of`; a folder of many rows takes several files."""
+    path = f"{table_dir}/{_new_version()}"
+    (rows.withColumn("_folder", folder_of(rows.columns)).hint("rebalance", "_folder")
+     .write.mode("errorifexists").partitionBy("_folder").parquet(path))
+    fs, p = _hadoop_path(rows.sparkSession, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [(name.split("=", 1)[1], f"{path}/{name}") for name in sorted(names)]
 
-    ``add`` rows (same columns) are written alongside and committed in the
-    same version, so a move of rows (remove, then add under new keys) is one
-    commit.
 
-    ``table`` must be a plain scan of Parquet files.  Rows to remove are given
-    either by ``drop``, a boolean Column over the table (null keeps the row),
-    or by ``drop_keys``, a DataFrame of key values matched on ``on``.  Files
-    without such rows are kept as they are and listed in the new version's
-    manifest; only the affected files are rewritten.  Just the names of the
-    affected files reach the driver.
+def rewrite_folders(table: DataFrame, table_dir: str, drop: Column | None = None, months: tuple[str, str] | None = None,
+                    drop_keys: DataFrame | None = None, on: list[str] | None = None,
+                    add: DataFrame | None = None, pending: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """Commit a table without some rows and with others, rewriting only the folders that lose rows.
+
+    ``table`` is the current state of the table at ``table_dir``, or the given table it
+    starts from.  Rows to remove are given by ``drop``, a condition on them (null keeps the
+    row) that only holds within ``months``, or by ``drop_keys``, key values matched on ``on``.
+    Only folders that may hold such rows are searched: those of the months, or of the
+    keys' id ranges.  ``add`` (same columns) is committed in the same version.
+
+    Data not yet sorted into folders is sorted by the first change that removes rows.
+    Only names of folders reach the driver.  Returns the new state and the removed rows.
     """
-    spark = table.sparkSession
-    files = table.inputFiles()
-    tagged = table.select("*", F.input_file_name().alias("_file"))
-    if drop is not None:
-        doomed = tagged.filter(drop)
-
-        def remove(df):
-            return df.filter(~F.coalesce(drop, F.lit(False)))
-    else:
+    spark, schema, folder = table.sparkSession, table.schema, folder_of(table.columns)
+    folders = table_folders(table, table_dir)
+    searched, removed = [], spark.createDataFrame([], schema)
+    if drop_keys is not None:
         keys = drop_keys.select(*on).distinct()
-        doomed = tagged.join(keys, on, "left_semi")
-
-        def remove(df):
-            return df.join(keys, on, "left_anti").select(*table.columns)
-    hit = {r[0] for r in doomed.select("_file").distinct().collect()}
-    # The scan gives file names as encoded URIs; readers take plain paths.
-    kept = [unquote(f) for f in files if f not in hit]
-    rewritten: list[str] = []
+        searched = folders
+        if "dt_processed" not in table.columns and "event_id" in on:
+            near = {r[0] for r in keys.select(folder).distinct().collect()} | {_UNSORTED}
+            searched = [f for f in folders if f[0] in near]
+    elif drop is not None:
+        searched = _in_months(folders, months)
+
+    def matching(df: DataFrame) -> DataFrame:
+        return df.filter(drop) if drop_keys is None else df.join(keys, on, "left_semi").select(*table.columns)
+
+    def others(df: DataFrame) -> DataFrame:
+        return df.filter(~F.coalesce(drop, F.lit(False))) if drop_keys is None else df.join(keys, on, "left_anti").select(*table.columns)
+
+    hit = []
+    if searched:
+        names = {r[0] for r in matching(_read_folders(spark, searched, schema)).select(folder).distinct().collect()}
+        hit = [f for f in searched if names and (f[0] in names or f[0] == _UNSORTED)]
+    kept = [f for f in folders if f not in hit]
     if hit:
-        path = f"{table_dir}/{_new_version()}"
-        remove(spark.read.schema(table.schema).parquet(*sorted(map(unquote, hit)))).write.mode("errorifexists").parquet(path)
-        rewritten = list(map(unquote, spark.read.parquet(path).inputFiles()))
+        before = _read_folders(spark, hit, schema)
+        removed = matching(before)
+        kept += _write_folders(others(before), table_dir)
     if add is not None:
-        path = f"{table_dir}/{_new_version()}"
-        add.select(*table.columns).write.mode("errorifexists").parquet(path)
-        rewritten += map(unquote, spark.read.parquet(path).inputFiles())
-    write_manifest_version(spark, table_dir, kept + rewritten, table.schema, pending)
-    return spark.read.schema(table.schema).parquet(*(kept + rewritten))
+        kept += _write_folders(add.select(*table.columns), table_dir)
+    write_manifest_version(spark, table_dir, kept, schema, pending)
+    return _read_folders(spark, kept, schema), removed
 
 
 # Header of the exported report, in column order: tenant, mailing id, submission date, mailing

@@ -138,21 +138,51 @@ def test_custom_arguments_become_typed_columns(spark):
     assert got == [(1, 42, "x y", None), (2, None, None, None)]
 
 
-def test_rewrite_touches_only_affected_files(spark, tmp_path):
-    from tallyhook.sources.sinks import read_versioned, rewrite_affected_files
-
-    src = str(tmp_path / "src")
-    spark.range(0, 400).repartitionByRange(4, "id").write.parquet(src)
-    table = spark.read.parquet(src)
-    before = set(table.inputFiles())
-    out = rewrite_affected_files(table, str(tmp_path / "t"), drop=(F.col("id") >= 10) & (F.col("id") < 20))
-    assert sorted(r.id for r in out.collect()) == [i for i in range(400) if not 10 <= i < 20]
-    after = set(read_versioned(spark, str(tmp_path / "t")).inputFiles())
-    assert len(before & after) == 3 and len(after - before) >= 1
-    keys = spark.createDataFrame([(5,), (399,)], "id bigint")
-    again = rewrite_affected_files(spark.read.parquet(src), str(tmp_path / "u"), drop_keys=keys, on=["id"])
-    assert again.count() == 398
-    assert len(set(read_versioned(spark, str(tmp_path / "u")).inputFiles()) & before) == 2
+def test_rewrite_touches_only_affected_id_ranges(spark, tmp_path, monkeypatch):
+    from tallyhook.sources import sinks
+
+    monkeypatch.setattr(sinks, "FOLDER_IDS", 100)
+    given, stored = str(tmp_path / "a b/t"), str(tmp_path / "t")
+    spark.range(0, 400).withColumnRenamed("id", "event_id").repartition(3).write.parquet(given)
+
+    def remove(ids, add=None):
+        """Remove ids (and add others); returns the ids left and the folders that stayed."""
+        table = sinks.read_versioned(spark, stored) if sinks.latest_version(spark, stored) else spark.read.parquet(given)
+        before = set(sinks.table_folders(table, stored))
+        keys = spark.createDataFrame([(i,) for i in ids], "event_id bigint")
+        after, removed = sinks.rewrite_folders(table, stored, drop_keys=keys, on=["event_id"], add=add)
+        left = sorted(r.event_id for r in sinks.read_versioned(spark, stored).collect())
+        assert left == sorted(r.event_id for r in after.collect())
+        assert {r.event_id for r in removed.collect()} <= set(ids)
+        return left, sorted(name for name, _ in before & set(sinks.table_folders(table, stored)))
+
+    assert remove([1000]) == (list(range(400)), [""])  # nothing to remove: the given table stays where it is
+    assert remove([5]) == ([i for i in range(400) if i != 5], [])
+    more = spark.range(150, 151).withColumnRenamed("id", "event_id")
+    assert remove([7, 399], more) == (sorted([i for i in range(399) if i not in (5, 7)] + [150]), ["1", "2"])
+    assert remove([150])[1] == ["0", "2", "3"]
+    assert remove(range(400)) == ([], [])
+
+
+def test_purge_reads_and_rewrites_only_its_months(spark, tmp_path):
+    from tallyhook.plans.store import change_archive, months_of
+    from tallyhook.sources import sinks
+
+    given, store = str(tmp_path / "given/archive.parquet"), str(tmp_path / "store")
+    rows = [(i, i % 3, dt.datetime(2023, 1 + i % 6, 10)) for i in range(60)] + [(60, None, None)]
+    spark.createDataFrame(rows, "event_id bigint, message_id bigint, dt_processed timestamp_ntz").write.parquet(given)
+    table_dir, kept = f"{store}/archive.parquet", {r[0] for r in rows}
+    for month in (2, 4):
+        window = (f"2023-0{month}-01 00:00:00", f"2023-0{month}-20 00:00:00")
+        table = sinks.read_versioned(spark, table_dir) if month > 2 else spark.read.parquet(given)
+        before, pending = set(sinks.table_folders(table, table_dir)), []
+        change_archive(table, store, pending, window=window)
+        sinks.commit_all(spark, pending)
+        kept -= {i for i, _, at in rows if at and at.month == month}
+        assert {r.event_id for r in sinks.read_versioned(spark, table_dir).collect()} == kept
+    assert sorted(name for name, _ in before & set(sinks.table_folders(table, table_dir))) == ["2023-01", "2023-03", "2023-05", "2023-06", "none"]
+    some = sinks.read_versioned(spark, table_dir, months=months_of("2023-05-03", dt.datetime(2023, 5, 9)))
+    assert {r.dt_processed.month for r in some.collect()} == {5}
 
 
 def test_rekey_job_moves_detail_rows_once(spark, sf0001):
