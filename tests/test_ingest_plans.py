@@ -8,6 +8,7 @@ from tallyhook.session import spread
 
 VIEWS = [
     "decode_payloads",
+    "apply_defaults",
 ]
 
 
