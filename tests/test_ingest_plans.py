@@ -9,6 +9,7 @@ from tallyhook.session import spread
 VIEWS = [
     "decode_payloads",
     "apply_defaults",
+    "drop_non_bulk",
 ]
 
 
