@@ -10,6 +10,7 @@ VIEWS = [
     "decode_payloads",
     "apply_defaults",
     "drop_non_bulk",
+    "event_dispositions",
 ]
 
 
