@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhook.operators import ingest as ing
 from tallyhook.plans import ingestion
 from tallyhook.session import spread
+from tallyhook.sources.tables import read_table
 
 VIEWS = [
     "decode_payloads",
@@ -24,6 +26,10 @@ def test_view_parses_bodies_once(spark, sf0001, view):
     assert parses(getattr(ingestion, f"{view}_job")(spark, sf0001)) == 1
 
 
+def test_quarantine_parses_bodies_once(spark, sf0001):
+    assert parses(ing.reject_quarantine(ing.cleaned_requests(read_table(spark, sf0001, "requests")))) == 1
+
+
 def test_rows_of_one_row_group_are_dealt_out(spark, tmp_path):
     spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/rows")
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
