@@ -13,6 +13,7 @@ VIEWS = [
     "apply_defaults",
     "drop_non_bulk",
     "event_dispositions",
+    "drop_unattributed",
 ]
 
 
