@@ -14,6 +14,7 @@ VIEWS = [
     "drop_non_bulk",
     "event_dispositions",
     "drop_unattributed",
+    "to_event_rows",
 ]
 
 
