@@ -15,6 +15,7 @@ VIEWS = [
     "event_dispositions",
     "drop_unattributed",
     "to_event_rows",
+    "validate_event_types",
 ]
 
 
