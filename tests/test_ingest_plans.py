@@ -16,6 +16,7 @@ VIEWS = [
     "drop_unattributed",
     "to_event_rows",
     "validate_event_types",
+    "project_allowed_keys",
 ]
 
 
