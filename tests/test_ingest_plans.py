@@ -17,6 +17,7 @@ VIEWS = [
     "to_event_rows",
     "validate_event_types",
     "project_allowed_keys",
+    "flatten_multi_values",
 ]
 
 
