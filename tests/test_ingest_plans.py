@@ -18,6 +18,7 @@ VIEWS = [
     "validate_event_types",
     "project_allowed_keys",
     "flatten_multi_values",
+    "read_json_batches",
 ]
 
 
