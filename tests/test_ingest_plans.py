@@ -19,6 +19,7 @@ VIEWS = [
     "project_allowed_keys",
     "flatten_multi_values",
     "read_json_batches",
+    "audit_unexpected_keys",
 ]
 
 
