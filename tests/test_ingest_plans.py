@@ -1,4 +1,4 @@
-"""The ingest views parse every request body once, with all cores."""
+"""The ingest views parse every request body once, and storing events uses all cores."""
 
 import pytest
 from pyspark.sql import functions as F
