@@ -46,3 +46,21 @@ def test_rows_of_one_row_group_are_dealt_out(spark, tmp_path):
         assert rows.select(F.spark_partition_id()).distinct().count() >= 4
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.fixture(scope="module")
+def one_row_group(spark, tmp_path_factory):
+    """A table of 3,000 made-up form requests in a single row group."""
+    folder = str(tmp_path_factory.mktemp("one-row-group"))
+    rows = spark.range(3000).select(
+        F.col("id").alias("request_id"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"), F.lit("POST").alias("method"),
+        F.lit("application/x-www-form-urlencoded").alias("content_type"), F.lit("event=open&instance=a&mailing_id=1").alias("body"),
+        F.lit(None).cast("string").alias("query_string"))
+    rows.coalesce(1).write.parquet(f"{folder}/requests.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("view", ["event_dispositions"])
+def test_large_row_group_is_shared_by_all_cores(spark, one_row_group, view):
+    rows = getattr(ingestion, f"{view}_job")(spark, one_row_group)
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
