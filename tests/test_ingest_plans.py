@@ -60,7 +60,8 @@ def one_row_group(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("view", ["event_dispositions", "apply_defaults", "drop_non_bulk", "drop_unattributed"])
+@pytest.mark.parametrize("view", ["event_dispositions", "apply_defaults", "drop_non_bulk", "drop_unattributed",
+                                  "to_event_rows"])
 def test_large_row_group_is_shared_by_all_cores(spark, one_row_group, view):
     rows = getattr(ingestion, f"{view}_job")(spark, one_row_group)
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
