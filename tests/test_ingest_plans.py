@@ -61,7 +61,7 @@ def one_row_group(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("view", ["event_dispositions", "apply_defaults", "drop_non_bulk", "drop_unattributed",
-                                  "to_event_rows", "validate_event_types", "project_allowed_keys"])
+                                  "to_event_rows", "validate_event_types", "project_allowed_keys", "audit_unexpected_keys"])
 def test_large_row_group_is_shared_by_all_cores(spark, one_row_group, view):
     rows = getattr(ingestion, f"{view}_job")(spark, one_row_group)
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
