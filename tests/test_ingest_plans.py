@@ -65,3 +65,11 @@ def one_row_group(spark, tmp_path_factory):
 def test_large_row_group_is_shared_by_all_cores(spark, one_row_group, view):
     rows = getattr(ingestion, f"{view}_job")(spark, one_row_group)
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+
+
+@pytest.mark.parametrize("view", ["apply_defaults"])
+def test_view_does_not_cut_out_raw_events(spark, sf0001, view):
+    """Only the quarantine shows the text of an event as it was received."""
+    assert "array_join" not in getattr(ingestion, f"{view}_job")(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    kept = ing.reject_quarantine(ing.cleaned_requests(read_table(spark, sf0001, "requests")))
+    assert "array_join" in kept._jdf.queryExecution().optimizedPlan().toString()
