@@ -67,7 +67,8 @@ def test_large_row_group_is_shared_by_all_cores(spark, one_row_group, view):
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
 
 
-@pytest.mark.parametrize("view", ["apply_defaults", "drop_non_bulk", "drop_unattributed", "to_event_rows", "validate_event_types", "project_allowed_keys", "audit_unexpected_keys"])
+@pytest.mark.parametrize("view", ["apply_defaults", "drop_non_bulk", "drop_unattributed", "to_event_rows",
+                                  "validate_event_types", "project_allowed_keys", "audit_unexpected_keys"])
 def test_view_does_not_cut_out_raw_events(spark, sf0001, view):
     """Only the quarantine shows the text of an event as it was received."""
     assert "array_join" not in getattr(ingestion, f"{view}_job")(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
