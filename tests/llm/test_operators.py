@@ -257,6 +257,25 @@ def test_search_job_asks_with_documents(spark, sf0001, monkeypatch):
     assert {r.query_id for r in got} == {i for i in ids if i % 20 == 0} and {r.doc_id for r in got} <= ids
 
 
+def test_search_leaves_no_copy_of_the_texts_for_each_part_of_the_queries(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "QUERIES", 1)
+    draw = random.Random(5)
+    texts = [(i, " ".join(f"{draw.getrandbits(40):x}" for _ in range(500))) for i in range(100)]
+    table = spark.createDataFrame(texts, "id long, text string")
+    queries = spark.createDataFrame([(i, " ".join(t.split()[:3])) for i, t in texts[:12]], "id long, text string")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f.getPath(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles())
+                if f.getName().startswith("shuffle_")}
+
+    before = shuffled()
+    got = text_search.search(table, queries, k=1).collect()
+    left = sum(size for path, size in shuffled().items() if path not in before)
+    assert sorted((r.query_id, r.id) for r in got) == [(i, i) for i in range(12)]
+    assert left < 3 * sum(len(t) for _, t in texts)
+
+
 def test_empty_tables(spark):
     none, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert near_duplicates.near_duplicates(none).count() == 0
