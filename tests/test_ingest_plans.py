@@ -74,3 +74,11 @@ def test_view_does_not_cut_out_raw_events(spark, sf0001, view):
     assert "array_join" not in getattr(ingestion, f"{view}_job")(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     kept = ing.reject_quarantine(ing.cleaned_requests(read_table(spark, sf0001, "requests")))
     assert "array_join" in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("view, unused", [
+    ("drop_non_bulk", ["smtp_id", "is_test_b"]),
+])
+def test_view_computes_only_its_own_stages(spark, sf0001, view, unused):
+    plan = getattr(ingestion, f"{view}_job")(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [name for name in unused if name in plan]
