@@ -82,6 +82,7 @@ def test_view_does_not_cut_out_raw_events(spark, sf0001, view):
     ("to_event_rows", ["smtp_id"]),
     ("validate_event_types", ["map_values", "is_test_b"]),
     ("project_allowed_keys", ["map_values", "is_test_b"]),
+    ("audit_unexpected_keys", ["spans"]),
 ])
 def test_view_computes_only_its_own_stages(spark, sf0001, view, unused):
     plan = getattr(ingestion, f"{view}_job")(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
